@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from . import modl
 from .prepare import part_column, prior_cost
+from ..session import ship_package
 
 
 @dataclass
@@ -258,6 +259,8 @@ def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, it
     full = k <= 80
     size = 1 + k + (k * k if full else k)
 
+    ship_package(encoded.sparkSession)
+
     def evaluate(w):
         fn = _pass_fn(tables, lprior, w, k, full)
         rows = encoded.mapInPandas(fn, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()

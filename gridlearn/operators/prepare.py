@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import cat, group_index, interval_index
 from . import modl
+from ..session import ship_package
 
 FINE_BINS = 4096
 POOLED = "\u0000pooled"
@@ -148,6 +149,7 @@ def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], ca
     names = [c for c, _ in classes]
     n_rows = sum(n for _, n in classes)
     k = n_inputs or max(1, len(numeric) + len(categorical))
+    ship_package(df.sparkSession)
     base = df.withColumn(TARGET, cat(target))
     out: dict[str, modl.Partition] = {}
     if numeric:
