@@ -18,6 +18,7 @@ Costs (natural logarithms), N rows, J classes, K candidate inputs:
 
 from __future__ import annotations
 
+import heapq
 import math
 from dataclasses import dataclass, field
 
@@ -73,43 +74,133 @@ def _dp_partition(cum: np.ndarray, extra_cost, max_parts: int):
     return best_total, sorted(ends)
 
 
-def _greedy_partition(cells: np.ndarray, extra_cost, contiguous: bool = True):
-    """Bottom-up merges of adjacent (or any, when not contiguous) parts while the total
-    cost decreases; returns (total, list of member-index lists)."""
-    j = cells.shape[1]
-    lf_jm1 = float(log_factorial(j - 1))
+def _part_cost_fn(j: int):
+    """Cost of one part with class counts ``c``: ln C(n + J - 1, J - 1) + ln n! - sum ln n_j!."""
+    lf_jm1 = math.lgamma(j)
+
+    def cost(c) -> float:
+        n = float(c.sum())
+        return math.lgamma(n + j) - lf_jm1 - sum(math.lgamma(float(x) + 1.0) for x in c)
+
+    return cost
+
 
-    def part_cost(c):
-        n = c.sum()
-        return float(log_factorial(n + j - 1) - log_factorial(n) - lf_jm1 + log_factorial(n)
-                     - log_factorial(c).sum())
-
-    parts = [[i] for i in range(cells.shape[0])]
-    counts = [cells[i].astype(float) for i in range(cells.shape[0])]
-    costs = [part_cost(c) for c in counts]
-    total = sum(costs) + extra_cost(len(parts))
-    best_total, best_parts = total, [list(p) for p in parts]
-    while len(parts) > 1:
-        cand = None
-        if contiguous:
-            pairs = [(a, a + 1) for a in range(len(parts) - 1)]
+def _greedy_contiguous(cells: np.ndarray, extra_cost):
+    """Bottom-up merges of adjacent parts, cheapest merge first (a heap of neighbour
+    pairs, so each merge costs O(log B)); the best total seen along the way wins.
+
+    Returns (total, list of member-index lists in order)."""
+    m = cells.shape[0]
+    if m <= 1:
+        return (_part_cost_fn(cells.shape[1])(cells[0]) if m else 0.0) + extra_cost(max(m, 1)), [list(range(m))]
+    pc = _part_cost_fn(cells.shape[1])
+    counts = [cells[i].astype(float) for i in range(m)]
+    cost = [pc(c) for c in counts]
+    nxt = list(range(1, m + 1))
+    prv = list(range(-1, m - 1))
+    alive = [True] * m
+    ver = [0] * m
+
+    def pair(a: int, b: int):
+        return (pc(counts[a] + counts[b]) - cost[a] - cost[b], a, b, ver[a], ver[b])
+
+    heap = [pair(i, i + 1) for i in range(m - 1)]
+    heapq.heapify(heap)
+    parts_total = float(sum(cost))
+    k = m
+    best_total, best_len = parts_total + extra_cost(k), 0
+    merges: list[tuple[int, int]] = []
+    while heap:
+        d, a, b, va, vb = heapq.heappop(heap)
+        if not (alive[a] and alive[b]) or ver[a] != va or ver[b] != vb:
+            continue
+        counts[a] = counts[a] + counts[b]
+        cost[a] = pc(counts[a])
+        alive[b] = False
+        ver[a] += 1
+        nxt[a] = nxt[b]
+        if nxt[b] < m:
+            prv[nxt[b]] = a
+        parts_total += d
+        k -= 1
+        merges.append((a, b))
+        t = parts_total + extra_cost(k)
+        if t < best_total - 1e-12:
+            best_total, best_len = t, len(merges)
+        if prv[a] >= 0:
+            heapq.heappush(heap, pair(prv[a], a))
+        if nxt[a] < m:
+            heapq.heappush(heap, pair(a, nxt[a]))
+    head = list(range(m))
+    for a, b in merges[:best_len]:
+        head[b] = a
+    # contiguous: a part is a run of indices sharing the same (path-compressed) head
+    for i in range(m):
+        h = head[i]
+        while head[h] != h:
+            h = head[h]
+        head[i] = h
+    groups: list[list[int]] = []
+    for i in range(m):
+        if not groups or head[i] != head[groups[-1][0]]:
+            groups.append([i])
         else:
-            pairs = [(a, b) for a in range(len(parts)) for b in range(a + 1, len(parts))]
-        base = sum(costs)
-        ex = extra_cost(len(parts) - 1)
-        for a, b in pairs:
-            m = counts[a] + counts[b]
-            t = base - costs[a] - costs[b] + part_cost(m) + ex
-            if cand is None or t < cand[0]:
-                cand = (t, a, b, m)
-        t, a, b, m = cand
-        parts[a] = parts[a] + parts[b]
-        counts[a] = m
-        costs[a] = part_cost(m)
-        del parts[b], counts[b], costs[b]
+            groups[-1].append(i)
+    return best_total, groups
+
+
+def _greedy_any(cells: np.ndarray, extra_cost):
+    """Bottom-up merges of any two parts, cheapest first; the merge-cost matrix is kept
+    and only the merged part's row is recomputed (vectorized), O(V^2) per merge."""
+    m, j = cells.shape
+    lf_jm1 = math.lgamma(j)
+
+    def costs(c: np.ndarray) -> np.ndarray:
+        n = c.sum(axis=-1)
+        return log_factorial(n + j - 1) - lf_jm1 - log_factorial(c).sum(axis=-1)
+
+    counts = cells.astype(float).copy()
+    own = costs(counts)
+    merged = counts[:, None, :] + counts[None, :, :]
+    delta = costs(merged) - own[:, None] - own[None, :]
+    delta[np.tril_indices(m)] = np.inf
+    alive = np.ones(m, dtype=bool)
+    members = [[i] for i in range(m)]
+    parts_total = float(own.sum())
+    k = m
+    best_total, best_groups = parts_total + extra_cost(k), [list(g) for g in members]
+    while k > 1:
+        flat = int(np.argmin(delta))
+        a, b = divmod(flat, m)
+        d = float(delta[a, b])
+        if not np.isfinite(d):
+            break
+        counts[a] += counts[b]
+        own[a] = costs(counts[a][None, :])[0]
+        alive[b] = False
+        members[a] = members[a] + members[b]
+        members[b] = []
+        delta[b, :] = np.inf
+        delta[:, b] = np.inf
+        row = costs(counts[a][None, :] + counts) - own[a] - own
+        row[~alive] = np.inf
+        row[a] = np.inf
+        delta[a, :] = np.where(np.arange(m) > a, row, np.inf)
+        delta[:, a] = np.where(np.arange(m) < a, row, np.inf)
+        parts_total += d
+        k -= 1
+        t = parts_total + extra_cost(k)
         if t < best_total - 1e-12:
-            best_total, best_parts = t, [list(p) for p in parts]
-    return best_total, best_parts
+            best_total, best_groups = t, [list(g) for g in members if g]
+    return best_total, best_groups
+
+
+def _greedy_partition(cells: np.ndarray, extra_cost, contiguous: bool = True):
+    """Bottom-up merges of adjacent (or any, when not contiguous) parts; returns
+    (total, list of member-index lists)."""
+    if contiguous:
+        return _greedy_contiguous(cells, extra_cost)
+    return _greedy_any(cells, extra_cost)
 
 
 @dataclass
