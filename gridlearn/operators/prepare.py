@@ -94,24 +94,30 @@ def class_counts(df: DataFrame, target: str) -> list[tuple[str, int]]:
 def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(variable, value, __y, n); a column with more than ``FINE_BINS`` distinct values has
     its values replaced by the upper edge of their fine equal-frequency bin (binary search
-    by ``Bucketizer``, so the cost per value is logarithmic in the number of bins)."""
-    probs = [i / FINE_BINS for i in range(1, FINE_BINS)]
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.approx_count_distinct(x).alias(f"dv_{c}"),
-                 F.percentile_approx(x, probs, 10000).alias(f"b_{c}"), F.max(x).alias(f"mx_{c}")]
-    stats = df.agg(*aggs).first()  # one row of per-column sketches: bounded
+    by ``Bucketizer``, so the cost per value is logarithmic in the number of bins).
+
+    Statistics are computed in long (variable, value) form grouped by variable, so the
+    number of aggregate expressions does not grow with the number of columns.
+    """
+    columns = list(columns)
     wide = df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns])
-    big = [c for c in columns if (stats[f"dv_{c}"] or 0) > FINE_BINS]
+    long_ = wide.unpivot([TARGET], columns, "variable", "value")
+    # one row per column: bounded by the number of columns
+    dv = {r["variable"]: r["dv"] for r in long_.groupBy("variable").agg(
+        F.approx_count_distinct("value").alias("dv")).collect()}
+    big = [c for c in columns if (dv.get(c) or 0) > FINE_BINS]
     if big:
         from pyspark.ml.feature import Bucketizer
 
+        probs = [i / FINE_BINS for i in range(1, FINE_BINS)]
+        # one row of at most FINE_BINS bounds per large column
+        sk = {r["variable"]: r for r in long_.filter(F.col("variable").isin(big)).groupBy("variable").agg(
+            F.percentile_approx("value", probs, 10000).alias("b"), F.max("value").alias("mx")).collect()}
         splits, reps = [], {}
         for c in big:
-            edges = sorted(set(float(v) for v in (stats[f"b_{c}"] or [])))
+            edges = sorted(set(float(v) for v in (sk[c]["b"] or [])))
             splits.append([-math.inf] + edges + [math.inf])
-            reps[c] = edges + [float(stats[f"mx_{c}"])]
+            reps[c] = edges + [float(sk[c]["mx"])]
         bz = Bucketizer(splitsArray=splits, inputCols=[f"__in_{c}" for c in big],
                         outputCols=[f"__bk_{c}" for c in big], handleInvalid="keep")
         wide = wide.withColumns({f"__in_{c}": F.coalesce(F.col(c), F.lit(float("nan"))) for c in big})
@@ -120,7 +126,7 @@ def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             arr = F.array(*[F.lit(v) for v in reps[c]])
             wide = wide.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(
                 F.element_at(arr, F.col(f"__bk_{c}").cast("int") + 1))).drop(f"__bk_{c}")
-    long_ = wide.unpivot([TARGET], list(columns), "variable", "value")
+        long_ = wide.unpivot([TARGET], columns, "variable", "value")
     return long_.groupBy("variable", "value", TARGET).agg(F.count(F.lit(1)).alias("n"))
 
 
