@@ -431,3 +431,38 @@ PROFILE_TARGET_CLASSES_SQL = """
 SELECT coalesce(churn, '') churn, count(*) count, count(*) / (SELECT count(*) FROM accounts) share
 FROM accounts GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------------------
+def construct_selection_features(spark: SparkSession, data_dir: str, top: int = 3, parts: int = 4) -> DataFrame:
+    """Per account, counts of usages in data-driven selections: the ``top`` most frequent
+    channel values and the equal-frequency duration parts (nulls in part 0).
+
+    The selections are fitted with two small aggregations; the counts of every
+    selection come from one grouping of usages by account, then unpivoted, so an
+    account without usages gets zeros without any cross join.
+    """
+    from ..operators.construct import frequent_values
+    from ..operators.partition import equal_frequency_bounds
+
+    accounts = _accounts_keys(spark, data_dir)
+    usages = read_table(spark, data_dir, "usages")
+    all_keys = usages.select("account_id").distinct()
+    channels = frequent_values(usages, "account_id", ["channel"], all_keys, top)["channel"]
+    counted = usages.groupBy(F.lit("duration").alias("variable"), F.col("duration").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"))
+    # one row holding at most parts - 1 bounds
+    b = equal_frequency_bounds(counted, parts).collect()
+    bounds = sorted(b[0]["b"]) if b else []
+    d = F.col("duration")
+    part = F.when(d.isNull(), F.lit(0)).otherwise(
+        1 + sum((d > F.lit(x)).cast("int") for x in bounds) if bounds else F.lit(1))
+    with_part = usages.select("account_id", cat("channel").alias("ch"), part.alias("p"))
+    present = sorted(r["p"] for r in with_part.groupBy("p").count().collect())  # at most parts + 1 rows
+    feats = {f"channel={v}": F.col("ch") == F.lit(v) for v in channels}
+    feats.update({f"duration_part={k}": F.col("p") == F.lit(k) for k in present})
+    ids = {name: f"f{i}" for i, name in enumerate(feats)}
+    per_acc = with_part.groupBy("account_id").agg(*[F.count_if(c).alias(ids[n]) for n, c in feats.items()])
+    wide = accounts.join(per_acc, "account_id", "left").select(
+        "account_id", *[F.coalesce(F.col(ids[n]), F.lit(0)).cast("long").alias(n) for n in feats])
+    return wide.unpivot(["account_id"], list(feats), "feature", "count")

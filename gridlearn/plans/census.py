@@ -535,3 +535,32 @@ SELECT CAST(point AS INTEGER) point, point * M / 1000.0 tolerance,
   CASE WHEN M = 0 THEN 1.0 ELSE (SELECT count(*) FROM r WHERE r.e <= point * M / 1000.0) / N END share
 FROM p, m
 """
+
+
+# --------------------------------------------------------------------------- sparse signals
+def parse_sparse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long (signal_id, idx, value) rows of the well-formed feature blocks; malformed
+    blocks are written to a quarantine table with their signal_id."""
+    from ..session import new_work_dir
+    from ..sources.sparse import parse_blocks
+
+    signals = read_table(spark, data_dir, "signals")
+    entries, quarantine = parse_blocks(signals, "signal_id", "features")
+    quarantine.write.mode("overwrite").parquet(new_work_dir(spark, "signals-quarantine"))
+    return entries
+
+
+def write_sparse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized blocks of the well-formed rows, written as a tab-separated file."""
+    import os
+
+    from ..session import new_work_dir
+    from ..sources.sparse import format_block, well_formed
+
+    signals = read_table(spark, data_dir, "signals")
+    out = signals.filter(well_formed(F.col("features"))).select(
+        "signal_id", format_block(F.col("features")).alias("block"), "label")
+    path = os.path.join(new_work_dir(spark, "signals-sparse"), "signals.tsv")
+    out.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
+    return spark.read.schema("signal_id long, block string, label string").option("sep", "\t") \
+        .option("header", True).csv(path).na.fill({"block": ""})

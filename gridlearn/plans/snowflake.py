@@ -190,3 +190,41 @@ def approx_equal_frequency_bounds(spark: SparkSession, data_dir: str, parts: int
     sk = usages.agg(F.percentile_approx("duration", probs, 10000).alias("b"))
     return sk.select(F.posexplode("b").alias("i", "bound")).select(
         (F.col("i") + 1).cast("int").alias("k"), F.col("bound").cast("double").alias("bound"))
+
+
+ROLE_KEYS = {
+    "accounts": ["account_id"], "addresses": ["account_id"], "subscriptions": ["account_id", "product_id"],
+    "usages": ["account_id", "product_id"], "cities": ["city_id"], "countries": ["country_id"],
+    "products": ["product_id"], "census": ["record_id"], "reviews": ["review_id"], "signals": ["signal_id"],
+}
+TEXT_LENGTH = 100
+
+
+def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning role of every column of the domain tables from its Spark type and, for
+    strings, the longest value (more than 100 characters makes it text); keys are
+    categorical. One aggregation per table gives every string column's longest value."""
+    from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+
+    rows = []
+    for table, keys in ROLE_KEYS.items():
+        df = read_table(spark, data_dir, table)
+        strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        lengths = df.agg(*[F.max(F.length(c)).alias(c) for c in strings]).first() if strings else None
+        for f in df.schema.fields:
+            t = f.dataType
+            mx = lengths[f.name] if isinstance(t, StringType) else None
+            if f.name in keys or isinstance(t, BooleanType):
+                role = "categorical"
+            elif isinstance(t, NumericType):
+                role = "numerical"
+            elif isinstance(t, DateType):
+                role = "date"
+            elif isinstance(t, (TimestampType, TimestampNTZType)):
+                role = "timestamp"
+            elif isinstance(t, StringType):
+                role = "text" if (mx or 0) > TEXT_LENGTH else "categorical"
+            else:
+                role = "categorical"
+            rows.append((table, f.name, role, int(mx) if mx is not None else None))
+    return spark.createDataFrame(rows, "table string, column string, role string, max_length long")
