@@ -85,6 +85,27 @@ def _part_cost_fn(j: int):
     return cost
 
 
+def _best_cut(cum: np.ndarray, extra_cost):
+    """Best of one part and every two-part cut of B bins (vectorized); returns
+    (total, end indices)."""
+    bins, j = cum.shape[0] - 1, cum.shape[1]
+    lf_jm1 = float(log_factorial(j - 1))
+
+    def costs(c: np.ndarray) -> np.ndarray:
+        n = c.sum(axis=-1)
+        return log_factorial(n + j - 1) - lf_jm1 - log_factorial(c).sum(axis=-1)
+
+    one = float(costs(cum[bins][None, :])[0]) + extra_cost(1)
+    if bins < 2:
+        return one, [bins]
+    left = cum[1:bins]
+    two = costs(left) + costs(cum[bins][None, :] - left) + extra_cost(2)
+    k = int(np.argmin(two))
+    if two[k] < one:
+        return float(two[k]), [k + 1, bins]
+    return one, [bins]
+
+
 def _greedy_contiguous(cells: np.ndarray, extra_cost):
     """Bottom-up merges of adjacent parts, cheapest merge first (a heap of neighbour
     pairs, so each merge costs O(log B)); the best total seen along the way wins.
@@ -261,7 +282,9 @@ def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing
         def extra(i, p=p, base=base):
             return base + universal_cost(i - 1, p - 1) + (i - 1) * math.log(p - 1) - math.lgamma(i)
 
-        if bins <= DP_MAX_BINS:
+        if cap <= 2:
+            total, seg_ends = _best_cut(cum, extra)
+        elif bins <= DP_MAX_BINS:
             total, seg_ends = _dp_partition(cum, extra, cap)
         else:
             bin_cells = np.diff(cum, axis=0)

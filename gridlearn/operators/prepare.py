@@ -43,22 +43,30 @@ def partition_from_json(s: str) -> modl.Partition:
     return modl.Partition(**d)
 
 
+def _cells(values: np.ndarray, cls: np.ndarray, n: np.ndarray, j: int):
+    """Distinct values (sorted) and their class-count matrix, by numpy accumulation."""
+    uniq, inv = np.unique(values, return_inverse=True)
+    cells = np.zeros((len(uniq), j))
+    np.add.at(cells, (inv, cls), n)
+    return uniq, cells
+
+
 def _search_numeric(classes: list[str], n_inputs: int, max_parts: int):
     cidx = {c: i for i, c in enumerate(classes)}
     j = len(classes)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         var = pdf["variable"].iloc[0]
-        pdf = pdf.assign(ci=pdf[TARGET].map(cidx))
-        miss = pdf[pdf["value"].isna()]
-        vals = pdf[pdf["value"].notna()]
+        ci = pdf[TARGET].map(cidx).to_numpy()
+        keep = ~pd.isna(ci)
+        v = pd.to_numeric(pdf["value"]).to_numpy(dtype=float)[keep]
+        ci = ci[keep].astype(np.int64)
+        n = pdf["n"].to_numpy(dtype=float)[keep]
+        miss = np.isnan(v)
         mcells = np.zeros(j)
-        for ci, n in zip(miss["ci"], miss["n"]):
-            mcells[int(ci)] += n
-        if len(vals):
-            piv = vals.pivot_table(index="value", columns="ci", values="n", aggfunc="sum", fill_value=0)
-            piv = piv.reindex(columns=range(j), fill_value=0).sort_index()
-            values, cells = piv.index.to_numpy(dtype=float), piv.to_numpy(dtype=float)
+        np.add.at(mcells, ci[miss], n[miss])
+        if (~miss).any():
+            values, cells = _cells(v[~miss], ci[~miss], n[~miss], j)
         else:
             values, cells = np.zeros(0), np.zeros((0, j))
         part = modl.discretize(values, cells, bool(mcells.sum() > 0), mcells, n_inputs, max_parts)
@@ -73,11 +81,11 @@ def _search_categorical(classes: list[str], n_inputs: int, max_parts: int):
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         var = pdf["variable"].iloc[0]
-        pdf = pdf.assign(ci=pdf[TARGET].map(cidx))
-        piv = pdf.pivot_table(index="value", columns="ci", values="n", aggfunc="sum", fill_value=0)
-        piv = piv.reindex(columns=range(j), fill_value=0)
-        values = [str(v) for v in piv.index]
-        part = modl.group(values, piv.to_numpy(dtype=float), n_inputs, max_parts)
+        ci = pdf[TARGET].map(cidx).to_numpy()
+        keep = ~pd.isna(ci)
+        vals = pdf["value"].fillna("").astype(str).to_numpy()[keep]
+        uniq, cells = _cells(vals, ci[keep].astype(np.int64), pdf["n"].to_numpy(dtype=float)[keep], j)
+        part = modl.group([str(x) for x in uniq], cells, n_inputs, max_parts)
         if POOLED in part.groups:
             part.default_part = part.groups.pop(POOLED)
         return pd.DataFrame({"variable": [var], "spec": [_spec(part)]})
@@ -91,42 +99,52 @@ def class_counts(df: DataFrame, target: str) -> list[tuple[str, int]]:
     return sorted(((r["c"], int(r["count"])) for r in rows), key=lambda t: (-t[1], t[0]))
 
 
-def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(variable, value, __y, n); a column with more than ``FINE_BINS`` distinct values has
-    its values replaced by the upper edge of their fine equal-frequency bin (binary search
-    by ``Bucketizer``, so the cost per value is logarithmic in the number of bins).
+def fine_binned(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``wide`` with every numerical column of more than ``FINE_BINS`` distinct values
+    replaced by the upper edge of its fine equal-frequency bin (binary search by
+    ``Bucketizer``, so the cost per value is logarithmic in the number of bins).
 
     Statistics are computed in long (variable, value) form grouped by variable, so the
     number of aggregate expressions does not grow with the number of columns.
     """
     columns = list(columns)
-    wide = df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns])
-    long_ = wide.unpivot([TARGET], columns, "variable", "value")
+    if not columns:
+        return wide
+    long_ = wide.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "variable", "value")
     # one row per column: bounded by the number of columns
     dv = {r["variable"]: r["dv"] for r in long_.groupBy("variable").agg(
         F.approx_count_distinct("value").alias("dv")).collect()}
     big = [c for c in columns if (dv.get(c) or 0) > FINE_BINS]
-    if big:
-        from pyspark.ml.feature import Bucketizer
-
-        probs = [i / FINE_BINS for i in range(1, FINE_BINS)]
-        # one row of at most FINE_BINS bounds per large column
-        sk = {r["variable"]: r for r in long_.filter(F.col("variable").isin(big)).groupBy("variable").agg(
-            F.percentile_approx("value", probs, 10000).alias("b"), F.max("value").alias("mx")).collect()}
-        splits, reps = [], {}
-        for c in big:
-            edges = sorted(set(float(v) for v in (sk[c]["b"] or [])))
-            splits.append([-math.inf] + edges + [math.inf])
-            reps[c] = edges + [float(sk[c]["mx"])]
-        bz = Bucketizer(splitsArray=splits, inputCols=[f"__in_{c}" for c in big],
-                        outputCols=[f"__bk_{c}" for c in big], handleInvalid="keep")
-        wide = wide.withColumns({f"__in_{c}": F.coalesce(F.col(c), F.lit(float("nan"))) for c in big})
-        wide = bz.transform(wide).drop(*[f"__in_{c}" for c in big])
-        for c in big:
-            arr = F.array(*[F.lit(v) for v in reps[c]])
-            wide = wide.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(
-                F.element_at(arr, F.col(f"__bk_{c}").cast("int") + 1))).drop(f"__bk_{c}")
-        long_ = wide.unpivot([TARGET], columns, "variable", "value")
+    if not big:
+        return wide
+    from pyspark.ml.feature import Bucketizer
+
+    probs = [i / FINE_BINS for i in range(1, FINE_BINS)]
+    # one row of at most FINE_BINS bounds per large column
+    sk = {r["variable"]: r for r in long_.filter(F.col("variable").isin(big)).groupBy("variable").agg(
+        F.percentile_approx("value", probs, 10000).alias("b"), F.max("value").alias("mx")).collect()}
+    splits, reps = [], {}
+    for c in big:
+        edges = sorted(set(float(v) for v in (sk[c]["b"] or [])))
+        splits.append([-math.inf] + edges + [math.inf])
+        reps[c] = edges + [float(sk[c]["mx"])]
+    bz = Bucketizer(splitsArray=splits, inputCols=[f"__in_{c}" for c in big],
+                    outputCols=[f"__bk_{c}" for c in big], handleInvalid="keep")
+    wide = wide.withColumns({f"__in_{c}": F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in big})
+    wide = bz.transform(wide).drop(*[f"__in_{c}" for c in big])
+    for c in big:
+        arr = F.array(*[F.lit(v) for v in reps[c]])
+        wide = wide.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(
+            F.element_at(arr, F.col(f"__bk_{c}").cast("int") + 1))).drop(f"__bk_{c}")
+    return wide
+
+
+def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(variable, value, __y, n), numerical values reduced to fine bins when many."""
+    columns = list(columns)
+    wide = fine_binned(df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns]), columns)
+    long_ = wide.unpivot([TARGET], columns, "variable", "value")
     return long_.groupBy("variable", "value", TARGET).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -87,3 +87,18 @@ def test_grouping_keeps_values_and_default():
     p = modl.group(values, cells, 1)
     assert p.level > 0
     assert p.groups["a"] == p.groups["b"] != p.groups["c"] == p.groups["d"]
+
+
+def test_best_cut_matches_exhaustive_two_part_search():
+    rng = np.random.default_rng(11)
+    cells = rng.integers(0, 9, size=(9, 2)).astype(float)
+    cum = np.vstack([np.zeros(2), np.cumsum(cells, axis=0)])
+
+    def extra(i):
+        return 0.5 * i
+
+    total, ends = modl._best_cut(cum, extra)
+    best = _segment_cost(cells, [9]) + extra(1)
+    for k in range(1, 9):
+        best = min(best, _segment_cost(cells, [k, 9]) + extra(2))
+    assert math.isclose(total, best, rel_tol=1e-12)
