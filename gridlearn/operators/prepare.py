@@ -212,3 +212,30 @@ def prior_cost(p: modl.Partition) -> float:
 
 def safe_log(x: float) -> float:
     return math.log(x) if x > 0 else -745.0
+
+
+def sparse_partitions(entries: DataFrame, labels: DataFrame, key: str, target: str,
+                      classes: list[tuple[str, int]], n_inputs: int) -> dict[str, modl.Partition]:
+    """MODL intervals of sparse numerical features held as long ``(key, feature, value)``
+    rows, an absent feature meaning 0, against ``target`` of ``labels`` (one row per key).
+
+    The zero counts of a feature are the class totals minus its non-zero counts, so the
+    dense matrix is never built; one search per feature runs on executors.
+    """
+    names = [c for c, _ in classes]
+    totals = dict(classes)
+    lab = labels.select(key, cat(target).alias(TARGET))
+    nz = entries.filter(F.col("value") != 0).join(lab, key)
+    counts = nz.groupBy("feature", "value", TARGET).agg(F.count(F.lit(1)).alias("n"))
+    per_feat = nz.groupBy("feature", TARGET).agg(F.count(F.lit(1)).alias("nz"))
+    tot_map = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(int(totals[c])))])
+    feats = per_feat.select("feature").distinct()
+    zeros = feats.select("feature", F.explode(F.array(*[F.lit(c) for c in names])).alias(TARGET)).join(
+        per_feat, ["feature", TARGET], "left").select(
+        "feature", F.lit(0.0).alias("value"), TARGET,
+        (F.element_at(tot_map, F.col(TARGET)) - F.coalesce(F.col("nz"), F.lit(0))).alias("n"))
+    table = counts.unionByName(zeros.filter(F.col("n") > 0)).withColumnRenamed("feature", "variable")
+    ship_package(entries.sparkSession)
+    res = table.groupBy("variable").applyInPandas(
+        _search_numeric(names, n_inputs, 0), "variable string, spec string").collect()
+    return {r["variable"]: partition_from_json(r["spec"]) for r in res}

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from gridlearn.plans import accounts, census, snowflake
+from gridlearn.plans import accounts, census, snowflake, text
 
 from .conftest import data_root
 from .oracle import assert_same, duck
@@ -42,6 +42,8 @@ CASES = [
     (census, "eval_rec_curve"),
     (snowflake, "sort_usages_by_key"),
     (snowflake, "duration_value_rank"),
+    (text, "review_word_features"),
+    (text, "review_token_features"),
 ]
 
 
