@@ -126,3 +126,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def numbered_text_to_file(lines: DataFrame, path: str) -> None:
+    """Write (line_no, line) rows as one text file in line order."""
+    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(path)
