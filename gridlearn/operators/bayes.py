@@ -248,9 +248,10 @@ def _project_qp(g: np.ndarray, h: np.ndarray, w: np.ndarray, full: bool, iters:
     return d
 
 
-def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, iters: int = 12) -> np.ndarray:
+def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, iters: int = 12,
+                w0: np.ndarray | None = None) -> np.ndarray:
     """Fit variable weights in [0, 1] on a table of part indexes ``__p0..`` and class
-    index ``__yi`` (one Spark pass per iteration)."""
+    index ``__yi`` (one Spark pass per iteration), starting from ``w0`` when given."""
     k = len(model.variables)
     if k == 0:
         return np.zeros(0)
@@ -272,7 +273,7 @@ def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, it
         hess = vec[1 + k:].reshape(k, k) if full else vec[1 + k:]
         return loss, grad, hess
 
-    w = np.full(k, 0.5)
+    w = np.full(k, 0.5) if w0 is None else np.clip(np.asarray(w0, dtype=float), 0.0, 1.0)
     loss, grad, hess = evaluate(w)
     mu = 1e-3
     for _ in range(iters):
@@ -337,3 +338,22 @@ def _null_prior(model: Classifier) -> float:
 
     jn = len(model.classes)
     return LN2 + log_binomial(model.n + jn - 1, jn - 1)
+
+
+def refit_subset(encoded: DataFrame, informative: list[Variable], keep: list[str], target: str,
+                 classes: list[str], class_counts: list[int], w0: dict[str, float] | None = None,
+                 iters: int = 12) -> Classifier:
+    """Refit the weights of the variables named in ``keep`` on ``encoded``, the table
+    written by ``train`` for ``informative`` (columns ``__p<i>`` in that order); the
+    partitions stay as fitted. Weights start from ``w0`` when given."""
+    order = {v.name: i for i, v in enumerate(informative)}
+    chosen = [Variable(v.name, v.column, v.partition, v.level) for v in informative if v.name in keep]
+    model = Classifier(target, list(classes), list(class_counts), chosen, list(chosen))
+    sub = encoded.select("__yi", *[F.col(f"__p{order[v.name]}").alias(f"__p{j}") for j, v in enumerate(chosen)])
+    pen = np.array([max(prior_cost(v.partition) - _null_prior(model), 0.0) for v in chosen])
+    start = None if w0 is None else np.array([w0.get(v.name, 0.5) or 0.5 for v in chosen])
+    w = fit_weights(sub, model, pen, iters, w0=start)
+    for v, wk in zip(chosen, w):
+        v.weight = float(min(1.0, wk))
+    model.variables = [v for v in chosen if v.weight > 0]
+    return model

@@ -466,3 +466,20 @@ def construct_selection_features(spark: SparkSession, data_dir: str, top: int =
     wide = accounts.join(per_acc, "account_id", "left").select(
         "account_id", *[F.coalesce(F.col(ids[n]), F.lit(0)).cast("long").alias(n) for n in feats])
     return wide.unpivot(["account_id"], list(feats), "feature", "count")
+
+
+CONSTRUCT_SELECTION_FEATURES_SQL = """
+WITH ch AS (SELECT coalesce(channel, '') v, count(*) n FROM usages GROUP BY 1 ORDER BY n DESC, v LIMIT 3),
+o AS (SELECT duration, row_number() OVER (ORDER BY duration) pos, count(*) OVER () tot
+      FROM usages WHERE duration IS NOT NULL),
+cand AS (SELECT DISTINCT duration b FROM o, range(1, 4) t(k) WHERE o.pos = ceil(k * o.tot / 4.0)),
+bounds AS (SELECT b FROM cand WHERE b < (SELECT max(duration) FROM o)),
+up AS (SELECT account_id, coalesce(channel, '') ch,
+         CASE WHEN duration IS NULL THEN 0 ELSE 1 + (SELECT count(*) FROM bounds WHERE duration > b) END p
+       FROM usages),
+feats AS (SELECT 'channel=' || v f FROM ch UNION ALL SELECT DISTINCT 'duration_part=' || p FROM up),
+hits AS (SELECT account_id, 'channel=' || ch f FROM up UNION ALL SELECT account_id, 'duration_part=' || p FROM up),
+c AS (SELECT account_id, f, count(*) n FROM hits GROUP BY 1, 2)
+SELECT a.account_id, feats.f feature, CAST(coalesce(c.n, 0) AS BIGINT) count
+FROM accounts a CROSS JOIN feats LEFT JOIN c ON c.account_id = a.account_id AND c.f = feats.f
+"""

@@ -228,3 +228,33 @@ def infer_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
                 role = "categorical"
             rows.append((table, f.name, role, int(mx) if mx is not None else None))
     return spark.createDataFrame(rows, "table string, column string, role string, max_length long")
+
+
+def _u_sql(key: str, seed: int) -> str:
+    """The key-hash uniform in DuckDB SQL."""
+    return f"(CAST('0x' || substr(md5(CAST({key} AS VARCHAR) || ':{seed}'), 1, 13) AS UBIGINT) / 4503599627370496.0)"
+
+
+SAMPLE_ACCOUNTS_COMPLEMENT_SQL = f"""
+SELECT account_id, churn, {_u_sql('account_id', 7)} < 0.30 in_sample FROM accounts
+"""
+
+ASSIGN_FOLDS_ACCOUNTS_SQL = f"""
+SELECT account_id, CAST(floor(5 * {_u_sql('account_id', 1)}) + 1 AS INTEGER) fold FROM accounts
+"""
+
+SPLIT_SNOWFLAKE_TRAIN_TEST_SQL = f"""
+WITH a AS (SELECT account_id, CASE WHEN {_u_sql('account_id', 1)} < 0.25 THEN 'test' ELSE 'train' END split
+           FROM accounts)
+SELECT 'accounts' "table", account_id, row_number() OVER (PARTITION BY x.account_id, x.name, x.email, x.segment, x.signup_date, x.birth_year, x.monthly_income, x.churn) n, split
+FROM accounts x JOIN a USING (account_id)
+UNION ALL
+SELECT 'addresses', account_id, row_number() OVER (PARTITION BY x.account_id, x.street_number, x.street_name, x.city_id), split
+FROM addresses x JOIN a USING (account_id)
+UNION ALL
+SELECT 'subscriptions', account_id, row_number() OVER (PARTITION BY x.account_id, x.product_id, x.subscription_date, x.plan, x.monthly_fee), split
+FROM subscriptions x JOIN a USING (account_id)
+UNION ALL
+SELECT 'usages', account_id, row_number() OVER (PARTITION BY x.account_id, x.product_id, x.usage_date, x.usage_time, x.duration, x.volume_mb, x.channel, x.received_at), split
+FROM usages x JOIN a USING (account_id)
+"""

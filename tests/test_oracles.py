@@ -43,6 +43,10 @@ CASES = [
     (snowflake, "sort_usages_by_key"),
     (snowflake, "duration_value_rank"),
     (text, "review_word_features"),
+    (snowflake, "sample_accounts_complement"),
+    (snowflake, "assign_folds_accounts"),
+    (snowflake, "split_snowflake_train_test"),
+    (accounts, "construct_selection_features"),
     (text, "review_token_features"),
 ]
 
