@@ -245,10 +245,11 @@ def _fmt(x: float) -> str:
 
 
 def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing_cells: np.ndarray | None,
-               n_inputs: int, max_parts: int = 0) -> Partition:
+               n_inputs: int, max_parts: int = 0, lows: np.ndarray | None = None) -> Partition:
     """Best right-closed intervals for sorted distinct ``values`` with class ``cells``.
 
-    Missing values (``missing_cells``) sort below every number.
+    Missing values (``missing_cells``) sort below every number. ``lows`` holds, per
+    row, the smallest raw value it stands for (fine bins), so cuts separate raw values.
     """
     if has_missing:
         all_cells = np.vstack([missing_cells[None, :], cells]) if len(cells) else missing_cells[None, :]
@@ -306,7 +307,8 @@ def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing
         vi = e - off  # index in values of the first value after the cut
         if vi <= 0:
             continue
-        bounds.append(float((values[vi - 1] + values[vi]) / 2.0))
+        nxt = values[vi] if lows is None else lows[vi]
+        bounds.append(float((values[vi - 1] + nxt) / 2.0))
     edges = ["-inf"] + [_fmt(b) for b in bounds] + ["+inf"]
     if missing_part:
         labels.append("Missing")

@@ -22,7 +22,7 @@ from dataclasses import asdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import cat, group_index, interval_index
@@ -30,6 +30,7 @@ from . import modl
 from ..session import ship_package
 
 FINE_BINS = 4096
+FINE_BITS = 8
 POOLED = "\u0000pooled"
 TARGET = "__y"
 
@@ -60,16 +61,20 @@ def _search_numeric(classes: list[str], n_inputs: int, max_parts: int):
         ci = pdf[TARGET].map(cidx).to_numpy()
         keep = ~pd.isna(ci)
         v = pd.to_numeric(pdf["value"]).to_numpy(dtype=float)[keep]
+        lo_all = pd.to_numeric(pdf["lo"]).to_numpy(dtype=float)[keep] if "lo" in pdf.columns else v
         ci = ci[keep].astype(np.int64)
         n = pdf["n"].to_numpy(dtype=float)[keep]
         miss = np.isnan(v)
         mcells = np.zeros(j)
         np.add.at(mcells, ci[miss], n[miss])
+        lows = None
         if (~miss).any():
             values, cells = _cells(v[~miss], ci[~miss], n[~miss], j)
+            lows = np.full(len(values), np.inf)
+            np.minimum.at(lows, np.searchsorted(values, v[~miss]), lo_all[~miss])
         else:
             values, cells = np.zeros(0), np.zeros((0, j))
-        part = modl.discretize(values, cells, bool(mcells.sum() > 0), mcells, n_inputs, max_parts)
+        part = modl.discretize(values, cells, bool(mcells.sum() > 0), mcells, n_inputs, max_parts, lows=lows)
         return pd.DataFrame({"variable": [var], "spec": [_spec(part)]})
 
     return fn
@@ -99,53 +104,53 @@ def class_counts(df: DataFrame, target: str) -> list[tuple[str, int]]:
     return sorted(((r["c"], int(r["count"])) for r in rows), key=lambda t: (-t[1], t[0]))
 
 
-def fine_binned(wide: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``wide`` with every numerical column of more than ``FINE_BINS`` distinct values
-    replaced by the upper edge of its fine equal-frequency bin (binary search by
-    ``Bucketizer``, so the cost per value is logarithmic in the number of bins).
+def fine_value(x: Column, bits: int = FINE_BITS) -> Column:
+    """Monotone rounding of a double to ``bits`` bits of mantissa: at most 2^bits distinct
+    values per octave, computed JVM-side with no table; null and NaN give null."""
+    ax = F.abs(x)
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(ax)) - bits)
+    return (F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double")).when(ax == 0, F.lit(0.0))
+            .otherwise(F.signum(x) * F.floor(ax / scale) * scale))
 
-    Statistics are computed in long (variable, value) form grouped by variable, so the
-    number of aggregate expressions does not grow with the number of columns.
-    """
+
+def binned_columns(wide: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Columns with more than ``FINE_BINS`` distinct values (one sketch job for all)."""
     columns = list(columns)
     if not columns:
-        return wide
+        return []
     long_ = wide.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], columns, "variable", "value")
     # one row per column: bounded by the number of columns
     dv = {r["variable"]: r["dv"] for r in long_.groupBy("variable").agg(
         F.approx_count_distinct("value").alias("dv")).collect()}
-    big = [c for c in columns if (dv.get(c) or 0) > FINE_BINS]
+    return [c for c in columns if (dv.get(c) or 0) > FINE_BINS]
+
+
+def fine_binned(wide: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``wide`` with each numerical column of more than ``FINE_BINS`` distinct values
+    replaced by its ``fine_value``, and the list of those columns."""
+    big = binned_columns(wide, columns)
     if not big:
-        return wide
-    from pyspark.ml.feature import Bucketizer
-
-    probs = [i / FINE_BINS for i in range(1, FINE_BINS)]
-    # one row of at most FINE_BINS bounds per large column
-    sk = {r["variable"]: r for r in long_.filter(F.col("variable").isin(big)).groupBy("variable").agg(
-        F.percentile_approx("value", probs, 10000).alias("b"), F.max("value").alias("mx")).collect()}
-    splits, reps = [], {}
-    for c in big:
-        edges = sorted(set(float(v) for v in (sk[c]["b"] or [])))
-        splits.append([-math.inf] + edges + [math.inf])
-        reps[c] = edges + [float(sk[c]["mx"])]
-    bz = Bucketizer(splitsArray=splits, inputCols=[f"__in_{c}" for c in big],
-                    outputCols=[f"__bk_{c}" for c in big], handleInvalid="keep")
-    wide = wide.withColumns({f"__in_{c}": F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in big})
-    wide = bz.transform(wide).drop(*[f"__in_{c}" for c in big])
-    for c in big:
-        arr = F.array(*[F.lit(v) for v in reps[c]])
-        wide = wide.withColumn(c, F.when(F.col(c).isNull(), F.lit(None).cast("double")).otherwise(
-            F.element_at(arr, F.col(f"__bk_{c}").cast("int") + 1))).drop(f"__bk_{c}")
-    return wide
+        return wide, []
+    return wide.withColumns({c: fine_value(F.col(c).cast("double")) for c in big}), big
 
 
 def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(variable, value, __y, n), numerical values reduced to fine bins when many."""
+    """(variable, value, lo, __y, n): class counts per distinct value, or per fine bin for
+    columns with many values; ``value`` and ``lo`` are the largest and smallest raw values
+    of the bin, so a cut midway between one bin's ``value`` and the next bin's ``lo``
+    separates their raw values exactly."""
     columns = list(columns)
-    wide = fine_binned(df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns]), columns)
-    long_ = wide.unpivot([TARGET], columns, "variable", "value")
-    return long_.groupBy("variable", "value", TARGET).agg(F.count(F.lit(1)).alias("n"))
+    wide = df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns])
+    big = set(binned_columns(wide, columns))
+    structs = {c: F.struct(F.col(c).alias("v"), (fine_value(F.col(c)) if c in big else F.col(c)).alias("k"))
+               for c in columns}
+    long_ = wide.select(TARGET, *[s.alias(c) for c, s in structs.items()]).unpivot(
+        [TARGET], columns, "variable", "s")
+    t = long_.groupBy("variable", F.col("s.k").alias("k"), TARGET).agg(
+        F.count(F.lit(1)).alias("n"), F.max("s.v").alias("hi"), F.min("s.v").alias("lo"))
+    w = Window.partitionBy("variable", "k")
+    return t.select("variable", F.max("hi").over(w).alias("value"), F.min("lo").over(w).alias("lo"), TARGET, "n")
 
 
 def categorical_count_table(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import modl
-from .prepare import (TARGET, fine_binned, part_column, partition_from_json, _search_categorical,
+from .prepare import (TARGET, fine_binned, fine_value, part_column, partition_from_json, _search_categorical,
                       _search_numeric)
 from ..functions.rules import cat
 from ..session import persist_table, ship_package
@@ -49,6 +49,7 @@ class Forest:
     classes: list[str]
     numeric: list[str]
     nodes: list[Node]
+    binned: list[str] = field(default_factory=list)  # numerical inputs split on fine values
 
     def trees(self) -> list[int]:
         return sorted({n.tree for n in self.nodes})
@@ -70,7 +71,7 @@ class Forest:
         return cur
 
     def to_json(self) -> str:
-        return json.dumps({"classes": self.classes, "numeric": self.numeric,
+        return json.dumps({"classes": self.classes, "numeric": self.numeric, "binned": self.binned,
                            "nodes": [asdict(n) for n in self.nodes]})
 
 
@@ -107,12 +108,12 @@ def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
     """Grow up to ``n_trees`` trees of at most ``max_depth`` levels on ``df``."""
     inputs = list(numeric) + list(categorical)
     base = df.withColumn(TARGET, cat(target)).filter(F.col(TARGET).isin(classes))
-    base = fine_binned(base.select(TARGET, *[F.col(c).cast("double").alias(c) for c in numeric],
-                                   *[cat(c).alias(c) for c in categorical]), list(numeric))
+    base, binned = fine_binned(base.select(TARGET, *[F.col(c).cast("double").alias(c) for c in numeric],
+                                           *[cat(c).alias(c) for c in categorical]), list(numeric))
     base = persist_table(base, f"{work_dir}/binned")
     ship_package(df.sparkSession)
     per_tree = {t: tree_inputs(inputs, t) for t in range(1, n_trees + 1)}
-    forest = Forest(classes, list(numeric), [])
+    forest = Forest(classes, list(numeric), [], binned)
     frontier = {t: ["1"] for t in per_tree}
     roots = {}
     for depth in range(max_depth):
@@ -180,8 +181,12 @@ def _neg(s: str):
 
 def leaves(forest: Forest, df: DataFrame, key: str) -> DataFrame:
     """(key, tree, leaf) for every row and tree."""
-    prepared = df.select(key, *[F.col(c).cast("double").alias(c) if c in forest.numeric else cat(c).alias(c)
-                                for c in {n.variable for n in forest.nodes if n.variable}])
+    def prep(c: str) -> Column:
+        if c in forest.binned:
+            return fine_value(F.col(c).cast("double")).alias(c)
+        return F.col(c).cast("double").alias(c) if c in forest.numeric else cat(c).alias(c)
+
+    prepared = df.select(key, *[prep(c) for c in sorted({n.variable for n in forest.nodes if n.variable})])
     items = [F.struct(F.lit(t).alias("tree"), F.concat(F.lit("L"), forest.node_column(t)).alias("leaf"))
              for t in forest.trees()]
     if not items:
