@@ -20,7 +20,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from . import modl
 from .prepare import (TARGET, fine_binned, fine_value, part_column, partition_from_json, _search_categorical,
                       _search_numeric)
 from ..functions.rules import cat
@@ -115,7 +114,6 @@ def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
     per_tree = {t: tree_inputs(inputs, t) for t in range(1, n_trees + 1)}
     forest = Forest(classes, list(numeric), [], binned)
     frontier = {t: ["1"] for t in per_tree}
-    roots = {}
     for depth in range(max_depth):
         active = {t: nodes for t, nodes in frontier.items() if nodes}
         if not active:
@@ -153,7 +151,6 @@ def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
                 n.children = [f"{node}.1", f"{node}.2"]
                 new_frontier[t] += n.children
             forest.nodes.append(n)
-            roots[t] = True
         frontier = new_frontier
     # nodes at the depth limit are leaves: only their class counts are needed
     last = [t for t, nodes in frontier.items() if nodes]
@@ -208,7 +205,3 @@ def node_rows(forest: Forest) -> list[tuple]:
 
 NODE_SCHEMA = ("tree int, node string, parent string, depth int, variable string, split string, level double, "
                "leaf boolean, rows long, class_counts map<string,long>")
-
-
-def check_partition(p: modl.Partition) -> bool:
-    return len(p.counts) == 2

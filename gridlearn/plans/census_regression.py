@@ -17,7 +17,6 @@ weights) and is saved as tables with a JSON manifest.
 from __future__ import annotations
 
 import json
-import math
 import os
 
 import numpy as np

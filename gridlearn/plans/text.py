@@ -14,7 +14,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.rules import cat
 from ..operators import bayes
 from ..operators import evaluate as ev
 from ..operators.learning import fit_classifier
