@@ -564,3 +564,16 @@ def write_sparse_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write.mode("overwrite").option("sep", "\t").option("header", True).csv(path)
     return spark.read.schema("signal_id long, block string, label string").option("sep", "\t") \
         .option("header", True).csv(path).na.fill({"block": ""})
+
+
+PARSE_SPARSE_SIGNALS_SQL = r"""
+WITH b AS (SELECT signal_id, trim(features, ' ') t FROM signals),
+e AS (SELECT signal_id, unnest(string_split_regex(t, ' +')) e,
+             generate_subscripts(string_split_regex(t, ' +'), 1) pos
+      FROM b WHERE t IS NOT NULL AND t <> ''),
+bad AS (SELECT DISTINCT signal_id FROM e
+        WHERE NOT regexp_matches(e, '^0*[1-9][0-9]*:[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'))
+SELECT signal_id, CAST(split_part(e, ':', 1) AS BIGINT) idx,
+       arg_max(CAST(split_part(e, ':', 2) AS DOUBLE), pos) value
+FROM e WHERE signal_id NOT IN (SELECT signal_id FROM bad) GROUP BY 1, 2
+"""

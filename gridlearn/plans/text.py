@@ -91,13 +91,12 @@ def _selected_report(spark: SparkSession, model: bayes.Classifier, first: str) -
     return spark.createDataFrame(rows, f"{first} string, level double, weight double, importance double")
 
 
-def train_review_text_classifier(spark: SparkSession, data_dir: str, max_words: int = 10000,
-                                 max_word_inputs: int = 100) -> DataFrame:
+def train_review_text_classifier(spark: SparkSession, data_dir: str, max_words: int = 10000) -> DataFrame:
     """Selective naive Bayes of rating_class from the review fields and title words.
 
     Rows with u(review_id, 1) >= 0.25 train. Every vocabulary word (up to 10000, from
-    the training rows) is evaluated in sparse form; the informative ones with the
-    highest levels (at most ``max_word_inputs``) become count columns of the model."""
+    the training rows) is evaluated in sparse form; every informative one becomes a
+    count column of the model."""
     work = new_work_dir(spark, "review-classifier")
     reviews = read_table(spark, data_dir, "reviews")
     # repeated rows are distinct training rows: give each row an id once
@@ -109,7 +108,7 @@ def train_review_text_classifier(spark: SparkSession, data_dir: str, max_words:
         F.count(F.lit(1)).cast("double").alias("value")).withColumnRenamed("term", "feature")
     classes = class_counts(train, "rating_class")
     parts = sparse_partitions(entries, train, "__row", "rating_class", classes, n_inputs=max_words)
-    chosen = sorted((w for w, p in parts.items() if p.level > 0), key=lambda w: (-parts[w].level, w))[:max_word_inputs]
+    chosen = sorted((w for w, p in parts.items() if p.level > 0), key=lambda w: (-parts[w].level, w))
     ids = {w: f"__w{i}" for i, w in enumerate(chosen)}
 
     def with_words(df: DataFrame) -> DataFrame:
@@ -133,12 +132,12 @@ def train_review_text_classifier(spark: SparkSession, data_dir: str, max_words:
     return _selected_report(spark, model, "variable")
 
 
-def train_sparse_signal_classifier(spark: SparkSession, data_dir: str, max_inputs: int = 200) -> DataFrame:
+def train_sparse_signal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selective naive Bayes of label from the sparse feature block of signals.
 
     Rows with u(signal_id, 1) >= 0.25 train. Every index is discretized in sparse form
-    (absent, null and malformed blocks as zeros); the informative indices with the
-    highest levels (at most ``max_inputs``) become dense inputs of the model."""
+    (absent, null and malformed blocks as zeros); every informative index becomes a
+    dense input of the model."""
     work = new_work_dir(spark, "signals-classifier")
     signals = read_table(spark, data_dir, "signals")
     ok = well_formed(F.col("features"))
@@ -148,7 +147,7 @@ def train_sparse_signal_classifier(spark: SparkSession, data_dir: str, max_input
         "signal_id", F.col("e.idx").cast("string").alias("feature"), F.col("e.value").alias("value"))
     classes = class_counts(train, "label")
     parts = sparse_partitions(entries, train, "signal_id", "label", classes, n_inputs=2000)
-    chosen = sorted((f for f, p in parts.items() if p.level > 0), key=lambda f: (-parts[f].level, int(f)))[:max_inputs]
+    chosen = sorted((f for f, p in parts.items() if p.level > 0), key=lambda f: (-parts[f].level, int(f)))
 
     def dense(df: DataFrame) -> DataFrame:
         m = F.map_from_entries(F.transform(parsed_entries(block), lambda x: F.struct(x["idx"], x["value"])))

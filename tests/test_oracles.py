@@ -47,6 +47,7 @@ CASES = [
     (snowflake, "assign_folds_accounts"),
     (snowflake, "split_snowflake_train_test"),
     (accounts, "construct_selection_features"),
+    (census, "parse_sparse_signals"),
     (text, "review_token_features"),
 ]
 
