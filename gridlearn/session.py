@@ -81,8 +81,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by pandas UDFs).
 
-    When the workers cannot import it already, a zip of the package is written to
-    the shared checkpoint folder and added with ``addPyFile``; done once per context.
+    A zip of the package, written to a temporary folder of the machine that runs the
+    session, is handed to Spark, which sends it to every executor; done once per session.
     """
     sc = spark.sparkContext
     key = sc.applicationId
@@ -91,8 +91,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(new_work_dir(spark, "pyfiles"), "gridlearn.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="gridlearn-py-"), "gridlearn.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
