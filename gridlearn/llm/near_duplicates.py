@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 from .frames import map_batches, saved
-from .words import _ODD, chunks, mix, window_hashes, word_hashes
+from .words import ODD, chunks, mix, window_hashes, word_hashes
 
 #: Minwise values per document.
 COORDINATES = 96
@@ -45,7 +45,7 @@ def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
                 found.append(np.unique(runs[bounds[i]:bounds[i + 1] - size + 1]))
             else:
                 # the number of words keeps short texts apart from shingles
-                found.append(mix(window_hashes(h[bounds[i]:bounds[i + 1]], n) + _ODD * np.uint64(n)) if n else h[:0])
+                found.append(mix(window_hashes(h[bounds[i]:bounds[i + 1]], n) + ODD * np.uint64(n)) if n else h[:0])
         yield np.concatenate(found) if found else h[:0], np.array([len(f) for f in found], np.int64)
 
 

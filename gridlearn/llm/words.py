@@ -25,7 +25,7 @@ CHUNK_BYTES = 4 << 20
 LONG_WORD = 64
 
 _TAIL = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -80,11 +80,12 @@ def chunks(texts: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BYTES)
         data = whole[offsets[first]:offsets[last]]
         if lower:
             data = LOWER[data]
-        yield _chunk(first, last, data, offsets[first:last + 1] - offsets[first])
+        yield words_of(first, last, data, offsets[first:last + 1] - offsets[first])
         first = last
 
 
-def _chunk(first: int, last: int, data: np.ndarray, offsets: np.ndarray) -> Chunk:
+def words_of(first: int, last: int, data: np.ndarray, offsets: np.ndarray) -> Chunk:
+    """The words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return Chunk(first, last, data, none, none, np.zeros(last - first, np.int64))
@@ -107,12 +108,12 @@ def word_hashes(chunk: Chunk) -> np.ndarray:
         return np.zeros(0, np.uint64)
     padded = np.concatenate([chunk.data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(chunk.data) + 1, "<u8", padded, strides=(1,))
-    h = mix((eights[starts] & _TAIL[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _ODD)
+    h = mix((eights[starts] & _TAIL[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * ODD)
     left = np.flatnonzero((lengths > 8) & (lengths <= LONG_WORD))
     at = 8
     while len(left):
         piece = eights[starts[left] + at] & _TAIL[np.minimum(lengths[left] - at, 8)]
-        h[left] = mix(h[left] * _ODD + piece)
+        h[left] = mix(h[left] * ODD + piece)
         at += 8
         left = left[lengths[left] > at]
     for i in np.flatnonzero(lengths > LONG_WORD):
@@ -130,11 +131,11 @@ def window_hashes(h: np.ndarray, size: int) -> np.ndarray:
     while True:
         if size & length:
             part = run[done:done + n]
-            out = part if out is None else mix(out * _ODD + part)
+            out = part if out is None else mix(out * ODD + part)
             done += length
         if done == size:
             return out
-        run = mix(run[:-length] * _ODD + run[length:])
+        run = mix(run[:-length] * ODD + run[length:])
         length *= 2
 
 
