@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 from .frames import map_batches, saved
-from .words import ODD, chunks, mix, window_hashes, word_hashes
+from .words import LOWER, ODD, chunks, mix, window_hashes, word_hashes
 
 #: Minwise values per document.
 COORDINATES = 96
@@ -36,7 +36,7 @@ _KEY = "n_shingles long, set_a long, set_b long"
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For a few texts at a time: their sets of shingle hashes one after another, and each
     set's number of values. Fewer than ``size`` words are one shingle, no words none."""
-    for chunk in chunks(texts, lower=True):
+    for chunk in chunks(texts, LOWER):
         h, bounds = word_hashes(chunk), chunk.bounds
         runs = window_hashes(h, size)
         found = []

@@ -18,6 +18,8 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Lower case, with ASCII punctuation as spaces.
+PLAIN = np.array([c if chr(c).isalnum() or c >= 128 else 32 for c in LOWER], np.uint8)
 
 #: Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 4 << 20
@@ -64,8 +66,9 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     return texts.cast(pa.large_binary()).fill_null(b"")
 
 
-def chunks(texts: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The words of ``texts``, a few megabytes of text at a time."""
+def chunks(texts: pa.Array, table: np.ndarray | None = None, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """The words of ``texts``, a few megabytes of text at a time, each byte first replaced by
+    its entry in ``table``."""
     values = as_bytes(texts)
     n = len(values)
     if n == 0:
@@ -78,8 +81,8 @@ def chunks(texts: pa.Array, lower: bool = False, chunk_bytes: int = CHUNK_BYTES)
         last = int(np.searchsorted(offsets, offsets[first] + chunk_bytes, side="right")) - 1
         last = min(n, max(first + 1, last))
         data = whole[offsets[first]:offsets[last]]
-        if lower:
-            data = LOWER[data]
+        if table is not None:
+            data = table[data]
         yield words_of(first, last, data, offsets[first:last + 1] - offsets[first])
         first = last
 
