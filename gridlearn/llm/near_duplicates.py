@@ -114,35 +114,37 @@ def _fingerprint_filter(keys: DataFrame, bits: int = 1 << 25) -> np.ndarray:
         at = np.flatnonzero(words)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(words[at].view(np.int64))], ["at", "word"])
     found = map_batches(keys.select("set_a"), run, "at long, word long").groupBy("at").agg(F.bit_or("word").alias("word"))
-    found = found.toPandas()  # bits / 64 rows at most
+    found = found.toArrow().to_pandas()  # bits / 64 rows at most
     words = np.zeros(bits // 64, np.uint64)
     words[found["at"].to_numpy(np.int64)] = found["word"].to_numpy(np.int64).view(np.uint64)
     return words
 
 
-def _leaf_pairs(similarity: float, first: bool):
-    """Pairs to check among the members of each leaf: each member's BEST partners by
-    estimate (``first``), or all whose members are in different groups so far."""
+def _alike(members: pa.Scalar, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A leaf's nodes, on how many coordinates each two agree, and which two may be similar
+    and are in different groups so far."""
     floor = similarity - DEVIATIONS * np.sqrt(similarity * (1 - similarity) / COORDINATES)
-
+    v = members.values
+    node, n, group = (v.field(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2))
+    signs = v.field(3).flatten().to_numpy(zero_copy_only=False).reshape(len(node), COORDINATES)
+    match = np.zeros((len(node), len(node)), np.int16)
+    for k in range(COORDINATES):
+        match += signs[:, k, None] == signs[None, :, k]
+    ok = (match >= floor * COORDINATES) & (group[:, None] != group[None, :])
+    return node, match, ok & (np.minimum(n[:, None], n[None, :]) >= similarity * np.maximum(n[:, None], n[None, :]))
+
+
+def _best_pairs(similarity: float):
+    """Each leaf member with its BEST partners by estimate."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = [], []
-            for members in batch.column(0):
-                v = members.values
-                node, n, group = (v.field(i).to_numpy(zero_copy_only=False) for i in (0, 1, 2))
-                signs = v.field(3).flatten().to_numpy(zero_copy_only=False).reshape(len(node), COORDINATES)
-                match = np.zeros((len(node), len(node)), np.int16)
-                for k in range(COORDINATES):
-                    match += signs[:, k, None] == signs[None, :, k]
-                ok = (match >= floor * COORDINATES) & (group[:, None] != group[None, :])
-                ok &= np.minimum(n[:, None], n[None, :]) >= similarity * np.maximum(n[:, None], n[None, :])
-                if first and len(node) > BEST + 1:
-                    score = np.where(ok, match, -1)
-                    best = np.argpartition(-score, BEST, axis=1)[:, :BEST]
+            for members in batch.column(1):
+                node, match, ok = _alike(members, similarity)
+                if len(node) > BEST + 1:
+                    best = np.argpartition(np.where(ok, -match, 1), BEST, axis=1)[:, :BEST].ravel()
                     a = np.repeat(np.arange(len(node)), BEST)
-                    b = best.ravel()
-                    a, b = a[ok[a, b]], b[ok[a, b]]
+                    a, b = a[ok[a, best]], best[ok[a, best]]
                 else:
                     a, b = np.nonzero(np.triu(ok, 1))
                 left.append(np.minimum(node[a], node[b]))
@@ -153,6 +155,47 @@ def _leaf_pairs(similarity: float, first: bool):
     return run
 
 
+def _undecided(similarity: float):
+    """Leaf members that may be similar to one of another group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for leaf, members in zip(batch.column(0), batch.column(1)):
+                node, _, ok = _alike(members, similarity)
+                node = node[ok.any(1)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(node), leaf.as_py())), pa.array(node)], ["leaf", "node"])
+    return run
+
+
+def _leaf_links(similarity: float):
+    """All members of a leaf compared on their full sets; each linked one with the first
+    member that its links lead to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column(0):
+                node = members.values.field(0).to_numpy(zero_copy_only=False)
+                sets = members.values.field(1)
+                size = np.diff(sets.offsets.to_numpy())
+                _, shingle = np.unique(sets.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+                row, order = np.repeat(np.arange(len(node)), size), np.argsort(shingle, kind="stable")
+                shingle, row = shingle[order], row[order]
+                common = np.zeros((len(node), len(node)), np.float64)
+                for lo in range(0, int(shingle[-1]) + 1, 8192):
+                    at = slice(*np.searchsorted(shingle, [lo, lo + 8192]))
+                    held = np.zeros((len(node), 8192), np.float32)
+                    held[row[at], shingle[at] - lo] = 1
+                    common += held @ held.T
+                linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-9
+                first = np.arange(len(node))
+                while True:
+                    near = np.where(linked, first[None, :], len(node)).min(1)
+                    if (near == first).all():
+                        break
+                    first = near
+                far = np.flatnonzero(first != np.arange(len(node)))
+                yield pa.RecordBatch.from_arrays([pa.array(node[first[far]]), pa.array(node[far])], ["a", "b"])
+    return run
+
+
 def _leaves(sets: DataFrame) -> DataFrame:
     """Rows (``leaf``, ``node``) such that similar sets share a leaf in most trees.
 
@@ -206,8 +249,9 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
     their sets have a Jaccard similarity of ``similarity`` or more; every link counted was
     confirmed on the full sets. ``component_id`` is the smallest key reachable over links,
     and ``kept`` marks the row whose key it is. Equal sets are joined first and then stand
-    for one. Candidates come from TREES trees (see ``_leaves``); a pair is first checked
-    among each set's best partners, then all pairs between groups that are still apart are.
+    for one. Candidates come from TREES trees (see ``_leaves``). Each set is first checked against
+    its best partners; members of a leaf that may still link two groups are then compared
+    with each other in full.
 
     Texts of fewer words are one shingle. Null, empty and wordless texts have none and are
     linked with nothing. A null key is never a component's id while another key is there.
@@ -223,35 +267,38 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
 
     leaves = saved(_leaves(sets), "duplicate-leaves")
     groups = sets.select("node", F.col("node").alias("group"))
-    links = full = None
-    for first in (True, False):
-        members = leaves.join(groups, "node")
-        if not first:
-            open_leaves = members.groupBy("leaf").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
-            members = members.join(open_leaves.filter("lo < hi").select("leaf"), "leaf")
-        members = members.join(sets.select("node", "n_shingles", "signature"), "node")
+
+    def members_of(leaves: DataFrame) -> DataFrame:
         # a leaf has NODE_SIZE members or a few more
-        leaf = members.groupBy("leaf").agg(F.collect_list(F.struct("node", "n_shingles", "group", "signature")).alias("m"))
-        pairs = saved(map_batches(leaf.select("m"), _leaf_pairs(similarity, first), "a long, b long").distinct(), "duplicate-pairs")
-        if first:
-            ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            wanted = saved(sets.join(ends, "node").select("node", *same), "duplicate-wanted")
-            bits = _fingerprint_filter(wanted)
-            texts = map_batches(df.select("text"), _wanted_sets(shingle, bits), "set_a long, set_b long, shingles array<bigint>")
-            texts = texts.join(wanted, same).groupBy("node").agg(F.first("shingles").alias("shingles"))
-            full = saved(texts, "duplicate-shingles")
-        elif pairs.isEmpty():
-            break
-        a, b = (full.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-        both = pairs.join(a, "a").join(b, "b")
-        common = F.size(F.array_intersect("sa", "sb"))
-        both = both.select("a", "b", common.alias("common"), (F.size("sa") + F.size("sb") - common).alias("all"))
-        found = saved(both.filter(F.col("common") >= F.col("all") * similarity - 1e-9).select("a", "b"), "duplicate-links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        groups = saved(sets.select("node").join(groups, "node", "left").select(
+        members = leaves.join(groups, "node").join(sets.select("node", "n_shingles", "signature"), "node")
+        return members.groupBy("leaf").agg(F.collect_list(F.struct("node", "n_shingles", "group", "signature")).alias("m"))
+
+    pairs = map_batches(members_of(leaves), _best_pairs(similarity), "a long, b long").distinct()
+    pairs = saved(pairs, "duplicate-pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = saved(sets.join(ends, "node").select("node", *same), "duplicate-wanted")
+    texts = map_batches(df.select("text"), _wanted_sets(shingle, _fingerprint_filter(wanted)),
+                        "set_a long, set_b long, shingles array<bigint>")
+    full = saved(texts.join(wanted, same).groupBy("node").agg(F.first("shingles").alias("shingles")), "duplicate-shingles")
+    a, b = (full.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+    common = F.size(F.array_intersect("sa", "sb"))
+    checked = pairs.join(a, "a").join(b, "b").select("a", "b", common.alias("common"), (F.size("sa") + F.size("sb")).alias("sum"))
+    links = saved(checked.filter(F.col("common") >= (F.col("sum") - F.col("common")) * similarity - 1e-9).select("a", "b"),
+                  "duplicate-links")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return saved(sets.select("node").join(components(links), "node", "left").select(
             "node", F.coalesce("group", "node").alias("group")), "duplicate-groups")
 
+    groups = grouped(links)
+    apart = leaves.join(groups, "node").groupBy("leaf").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
+    rest = leaves.join(apart.filter("lo < hi").select("leaf"), "leaf")
+    rest = saved(map_batches(members_of(rest), _undecided(similarity), "leaf long, node long"), "duplicate-undecided")
+    if not rest.isEmpty():
+        leaf = rest.join(full, "node").groupBy("leaf").agg(F.collect_list(F.struct("node", "shingles")).alias("m"))
+        more = saved(map_batches(leaf.select("m"), _leaf_links(similarity), "a long, b long").distinct(), "duplicate-links")
+        groups = grouped(links.union(more))
+
     least = sets.select("node", "least", *same).join(groups, "node")
     ids = least.groupBy("group").agg(F.min("least").alias("component_id"))
     ids = saved(least.join(ids, "group").select(*same, "component_id"), "duplicate-ids")
