@@ -188,7 +188,7 @@ def find_leaks(df: DataFrame, items: DataFrame, least: float = 0.5, key: str = "
         if not len(some.seeds):
             continue
         counts = map_batches(docs.select("text"), _count_texts(some), "seed long, texts long")
-        counts = counts.groupBy("seed").agg(F.sum("texts").alias("texts")).toPandas()  # a row per seed of the block
+        counts = counts.groupBy("seed").agg(F.sum("texts").alias("texts")).toArrow().to_pandas()  # a row per seed of the block
         texts = np.zeros(len(some.seeds), np.int64)
         texts[counts["seed"]] = counts["texts"]
         # equal seeds are counted at the first of them

@@ -94,7 +94,7 @@ def resample(df: DataFrame, examples: DataFrame, share: float, seed: int, key: s
     counts = map_batches(flagged.select("text", F.col("e").isNotNull().alias("wanted")), _count,
                          "feature long, raw long, target long")
     counts = counts.groupBy("feature").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    counts = counts.toPandas()  # 2 * BUCKETS rows at most
+    counts = counts.toArrow().to_pandas()  # 2 * BUCKETS rows at most
     raw, target = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     raw[counts["feature"]], target[counts["feature"]] = counts["raw"], counts["target"]
     for half in (slice(0, BUCKETS), slice(BUCKETS, None)):

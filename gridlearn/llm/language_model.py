@@ -179,7 +179,7 @@ def score_texts(df: DataFrame, held_out: Column, tokenizer_file: str, key: str =
         if reach > COMMON:
             least = 2 ** (r["p"] + 1)
             break
-    common = counts.filter(F.col("n") >= least).toPandas()  # COMMON rows at most
+    common = counts.filter(F.col("n") >= least).toArrow().to_pandas()  # COMMON rows at most
     words = common["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
 
@@ -192,7 +192,7 @@ def score_texts(df: DataFrame, held_out: Column, tokenizer_file: str, key: str =
         h, texts = _with_ends(chunk)
         stream.append(subwords.of(chunk, *_distinct(chunk, h, texts))[0])
     model = train(np.concatenate(stream), subwords.starts_word(), subwords.end)
-    heads = counts.groupBy("head").agg(F.sum("n").alias("n")).toPandas()  # a row per subword at most
+    heads = counts.groupBy("head").agg(F.sum("n").alias("n")).toArrow().to_pandas()  # a row per subword at most
     mass = np.bincount(model.group[heads["head"].to_numpy(np.int64)], heads["n"], len(model.bias)) + 1e-9
 
     kind = docs.schema["k"].dataType.simpleString()

@@ -260,7 +260,7 @@ def remove_repeats(df: DataFrame, window: int = 50, key: str = "doc_id", text: s
     """
     texts = df.select(F.col(key).alias("k"), F.col(text).alias("text"))
     sizes = map_batches(texts.select("text"), _count_minimisers(window), "slot long, size long")
-    sizes = sizes.groupBy("slot").agg(F.sum("size").alias("size")).toPandas()  # SLOTS rows at most
+    sizes = sizes.groupBy("slot").agg(F.sum("size").alias("size")).toArrow().to_pandas()  # SLOTS rows at most
     total = int(sizes["size"].sum())
     buckets = max(32, -(-total // BUCKET_BYTES))
     frequent = np.zeros(SLOTS, bool)
