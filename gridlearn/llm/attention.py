@@ -53,7 +53,7 @@ def train(streams: np.ndarray, starts_word: np.ndarray, end: int, steps: int = 5
     counts = np.bincount(streams, minlength=ids)
     order = np.argsort(-counts, kind="stable")
     slot = np.full(ids, EMBEDDED - 1)
-    slot[order[:EMBEDDED - 1]] = np.arange(EMBEDDED - 1)
+    slot[order[:EMBEDDED - 1]] = np.arange(min(ids, EMBEDDED - 1))
     slot[end] = min(slot[end], EMBEDDED - 2)
     group = np.zeros(ids, np.int64)
     group[order[:ALONE]] = np.arange(ALONE)
@@ -69,7 +69,7 @@ def train(streams: np.ndarray, starts_word: np.ndarray, end: int, steps: int = 5
 
     m = Model(slot, group, inside, normal(EMBEDDED, WIDTH, scale=0.3), *(normal(WIDTH, WIDTH, scale=0.2) for _ in range(3)),
               np.zeros(2 * STEP, np.float32), normal(WIDTH, ALONE + SHARED, scale=0.2),
-              np.log(np.bincount(group, smoothed, ALONE + SHARED) / smoothed.sum()).astype(np.float32))
+              np.log(np.bincount(group, smoothed, ALONE + SHARED) / smoothed.sum() + 1e-9).astype(np.float32))
     moments = {n: (np.zeros_like(getattr(m, n)), np.zeros_like(getattr(m, n))) for n in _TRAINED}
     length = 2 * STEP
     for step in range(1, steps + 1):
