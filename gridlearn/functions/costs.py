@@ -33,10 +33,6 @@ def log_factorial_col(n: Column) -> Column:
     return F.when(x < 16, F.element_at(table, (x + 1).cast("int"))).otherwise(stirling)
 
 
-def log_binomial_col(n: Column, k: Column) -> Column:
-    return log_factorial_col(n) - log_factorial_col(k) - log_factorial_col(n - k)
-
-
 # --------------------------------------------------------------------------- Python side
 _TABLE = {"t": np.zeros(1)}
 
@@ -126,13 +122,6 @@ def null_cost(class_counts: np.ndarray) -> float:
     return LN2 + log_binomial(n + j - 1, j - 1) + log_factorial(n) - float(np.sum(log_factorial(class_counts)))
 
 
-def class_prior_cost(part_counts: np.ndarray, j: int) -> float:
-    """sum_i ln C(n_i + J - 1, J - 1) over part totals ``n_i``."""
-    if j <= 1:
-        return 0.0
-    return float(np.sum(log_factorial(part_counts + j - 1) - log_factorial(part_counts))) - len(part_counts) * log_factorial(j - 1)
-
-
 def data_cost(cells: np.ndarray) -> float:
     """sum_i (ln n_i! - sum_j ln n_ij!) of a parts x classes count matrix."""
     return float(np.sum(log_factorial(cells.sum(axis=1))) - np.sum(log_factorial(cells)))

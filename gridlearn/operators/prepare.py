@@ -215,10 +215,6 @@ def prior_cost(p: modl.Partition) -> float:
     return p.cost - data_cost(p)
 
 
-def safe_log(x: float) -> float:
-    return math.log(x) if x > 0 else -745.0
-
-
 def sparse_partitions(entries: DataFrame, labels: DataFrame, key: str, target: str,
                       classes: list[tuple[str, int]], n_inputs: int) -> dict[str, modl.Partition]:
     """MODL intervals of sparse numerical features held as long ``(key, feature, value)``

@@ -73,13 +73,3 @@ def value_ranks(df: DataFrame, x: str, buckets: int = DEFAULT_BUCKETS) -> DataFr
         F.col("total_ties").alias("n"),
         ((F.col("below_ties") + F.col("ties") / 2.0) / F.col("total_ties")).alias("rank"),
     )
-
-
-def positions_to_values(ranked: DataFrame, x: str, positions: DataFrame) -> DataFrame:
-    """Value at each 1-based ``pos`` of ``positions`` (columns: any key, ``pos``), given a
-    ``value_ranks`` table: the value whose rows span that position."""
-    return (
-        positions.join(ranked.select(x, "below", "ties"),
-                       (F.col("pos") > F.col("below")) & (F.col("pos") <= F.col("below") + F.col("ties")))
-        .drop("below", "ties")
-    )

@@ -59,7 +59,8 @@ def export_premium_snowflake(spark: SparkSession, data_dir: str, segment: str =
     """Accounts of one segment with their addresses, subscriptions and usages.
 
     Children are restricted by a semi-join to the kept accounts, so no child row is
-    multiplied; each table is written to its own path.
+    multiplied; each table is written to its own path. The result counts the rows written
+    per table and account.
     """
     t = read_tables(spark, data_dir, "accounts", *CHILD_TABLES)
     kept = t["accounts"].filter(F.col("segment") == F.lit(segment))
@@ -72,7 +73,7 @@ def export_premium_snowflake(spark: SparkSession, data_dir: str, segment: str =
         rows.write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         parts.append(
-            written.groupBy(*written.columns).agg(F.count(F.lit(1)).alias("rows"))
+            written.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table"), "account_id", "rows")
         )
     out = parts[0]

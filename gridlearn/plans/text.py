@@ -32,8 +32,10 @@ def words(title: Column) -> Column:
 
 
 def letter_tokens(title: Column) -> Column:
-    """Maximal runs of Unicode letters, lower-cased."""
-    return F.transform(F.regexp_extract_all(F.coalesce(title, F.lit("")), F.lit(LETTERS), 0), lambda t: F.lower(t))
+    """Maximal runs of Unicode letters, each letter mapped to its one lower-case letter: a
+    final capital sigma and a dotted capital I too, which ``lower`` treats by context."""
+    return F.transform(F.regexp_extract_all(F.coalesce(title, F.lit("")), F.lit(LETTERS), 0),
+                       lambda t: F.lower(F.translate(t, "\u03a3\u0130", "\u03c3i")))
 
 
 def byte_ngrams(title: Column, n: int) -> Column:

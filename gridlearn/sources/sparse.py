@@ -31,9 +31,13 @@ def parsed_entries(block: Column) -> Column:
     items = F.transform(_entries(block), lambda e, i: F.struct(
         F.split(e, ":")[0].cast("long").alias("idx"), i.alias("pos"),
         F.split(e, ":")[1].cast("double").alias("value")))
-    s = F.array_sort(items)
-    last = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.element_at(s, i + 2)["idx"] != x["idx"]))
-    return F.transform(last, lambda x: F.struct(x["idx"].alias("idx"), x["value"].alias("value")))
+
+    def last_of_each(s: Column) -> Column:
+        kept = F.filter(s, lambda x, i: (i == F.size(s) - 1) | (F.element_at(s, i + 2)["idx"] != x["idx"]))
+        return F.transform(kept, lambda x: F.struct(x["idx"].alias("idx"), x["value"].alias("value")))
+
+    # as the argument of a lambda, the sorted array is computed once and not for each entry
+    return F.element_at(F.transform(F.array(F.array_sort(items)), last_of_each), 1)
 
 
 def parse_blocks(df: DataFrame, id_col: str, block_col: str) -> tuple[DataFrame, DataFrame]:
