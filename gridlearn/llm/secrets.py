@@ -63,7 +63,8 @@ def finding_features(df: DataFrame, dictionary: DataFrame, path: str) -> DataFra
     f, n = F.col("finding"), F.length("finding")
     # letters a, upper case A, digits 9, others as they are; then one character per run
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(f, "[a-z]+", "a"), "[A-Z]+", "A"), "[0-9]+", "9")
-    known = F.broadcast(dictionary.agg(F.collect_set("part").alias("_known")))  # DICTIONARY entries at most
+    # DICTIONARY entries at most
+    known = F.lit([r["part"] for r in dictionary.select("part").collect()]).cast("array<string>")
     parts = F.array_distinct(_parts(f))
     place = F.coalesce(F.col(path).cast("string"), F.lit(""))
 
@@ -73,16 +74,16 @@ def finding_features(df: DataFrame, dictionary: DataFrame, path: str) -> DataFra
     def flag(condition: Column) -> Column:
         return F.coalesce(condition.cast("double"), F.lit(0.0))
 
-    return df.join(known).withColumns({
+    return df.withColumns({
         "n_chars": n.cast("double"), "transitions": (F.length(kinds) - 1) / n, "digit_share": share("[0-9]"),
         "upper_share": share("[A-Z]"), "other_share": share("[^A-Za-z0-9]"),
         "distinct_share": F.size(F.array_distinct(F.split(f, ""))) / n, "hex": flag(f.rlike("^[0-9a-fA-F]+$")),
-        "coverage": F.size(F.array_intersect(parts, F.coalesce("_known", F.array().cast("array<string>"))))
+        "coverage": F.size(F.array_intersect(parts, known))
                     / F.greatest(F.size(parts), F.lit(1)),
         "near_for": flag(F.col("before").rlike(FOR)), "near_against": flag(F.concat_ws(" ", "before", "after").rlike(AGAINST)),
         "assigned": flag(F.col("before").rlike("[=:]\\s*$")), "path_for": flag(place.rlike("(?i)env|conf|secret|\\.ya?ml")),
         "path_against": flag(place.rlike(AGAINST)), "slashes": share("/"), "at_sign": flag(f.contains("@")),
-    }).drop("_known")
+    })
 
 
 def scan_secrets(df: DataFrame, labelled: DataFrame, path: str, text: str = "text") -> DataFrame:
