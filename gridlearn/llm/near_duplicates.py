@@ -20,8 +20,8 @@ COORDINATES = 96
 TREES = 12
 #: Documents in a node that are compared with each other; larger nodes are split.
 NODE_SIZE = 400
-#: Partners that each document is first checked against; all others follow where needed.
-BEST = 3
+#: Trees whose leaves are linked up first; the others then join what these left apart.
+FIRST_TREES = 3
 #: The estimate of a similarity s from 96 values has a deviation of sqrt(s * (1 - s) / 96);
 #: pairs under the wanted similarity by more than so many deviations aren't checked.
 DEVIATIONS = 3.0
@@ -134,21 +134,36 @@ def _alike(members: pa.Scalar, similarity: float) -> tuple[np.ndarray, np.ndarra
     return node, match, ok & (np.minimum(n[:, None], n[None, :]) >= similarity * np.maximum(n[:, None], n[None, :]))
 
 
-def _best_pairs(similarity: float):
-    """Each leaf member with its BEST partners by estimate."""
+def _heaviest_forest(weight: np.ndarray) -> tuple[list[int], list[int]]:
+    """Both ends of the edges of a maximum spanning forest; ``weight`` is symmetric, 0 for no edge."""
+    near, best = np.zeros(len(weight), np.int64), weight[0].astype(np.int64)
+    best[0] = -1
+    left, right = [], []
+    for _ in range(len(weight) - 1):
+        i = int(best.argmax())
+        if best[i] > 0:
+            left.append(int(near[i]))
+            right.append(i)
+        closer = (best >= 0) & (weight[i] > best)
+        near[closer], best[closer] = i, weight[i][closer]
+        best[i] = -1
+    return left, right
+
+
+def _spanning_pairs(similarity: float):
+    """Per leaf, the fewest pairs that can link up all members that may be similar, the most
+    similar by estimate first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = [], []
             for members in batch.column(1):
                 node, match, ok = _alike(members, similarity)
-                if len(node) > BEST + 1:
-                    best = np.argpartition(np.where(ok, -match, 1), BEST, axis=1)[:, :BEST].ravel()
-                    a = np.repeat(np.arange(len(node)), BEST)
-                    a, b = a[ok[a, best]], best[ok[a, best]]
-                else:
-                    a, b = np.nonzero(np.triu(ok, 1))
-                left.append(np.minimum(node[a], node[b]))
-                right.append(np.maximum(node[a], node[b]))
+                some = np.flatnonzero(ok.any(1))
+                if len(some):
+                    a, b = _heaviest_forest(np.where(ok, match, 0)[np.ix_(some, some)])
+                    a, b = node[some[a]], node[some[b]]
+                    left.append(np.minimum(a, b))
+                    right.append(np.maximum(a, b))
             if left:
                 pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -197,14 +212,15 @@ def _leaf_links(similarity: float):
 
 
 def _leaves(sets: DataFrame) -> DataFrame:
-    """Rows (``leaf``, ``node``) such that similar sets share a leaf in most trees.
+    """Rows (``leaf``, ``node``, ``tree``) such that similar sets share a leaf in most trees.
 
     A tree sends a set down a path: each step picks one coordinate and follows the set's
     minwise value there. Nodes with one set end, small ones become leaves, large ones take
     another step. Sets of a large node also meet in random blocks, so a group too alike to
     be split is still joined up; a node that its last step hardly split ends there.
     """
-    steps = F.array(*[F.struct(F.xxhash64(F.lit(t), F.col("signature")[t * COORDINATES // TREES]).alias("path"),
+    steps = F.array(*[F.struct(F.lit(t).alias("tree"),
+                               F.xxhash64(F.lit(t), F.col("signature")[t * COORDINATES // TREES]).alias("path"),
                                F.lit(None).cast("long").alias("before")) for t in range(TREES)])
     at = sets.select("node", F.explode(steps).alias("s")).select("node", "s.*")
     leaves, level = None, 0
@@ -212,7 +228,7 @@ def _leaves(sets: DataFrame) -> DataFrame:
         sizes = at.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         at = saved(at.join(sizes, "path"), "duplicate-paths")
         block = F.pmod(F.xxhash64("node", "path"), F.ceil(F.col("size") / NODE_SIZE))
-        found = at.select(F.xxhash64("path", F.when(F.col("size") > NODE_SIZE, block)).alias("leaf"), "node")
+        found = at.select(F.xxhash64("path", F.when(F.col("size") > NODE_SIZE, block)).alias("leaf"), "node", "tree")
         leaves = found if leaves is None else leaves.unionByName(found)
         at = at.filter((F.col("size") > NODE_SIZE) & (F.coalesce(F.col("before"), 2 * F.col("size")) * 0.95 > F.col("size")))
         if at.isEmpty():
@@ -220,7 +236,7 @@ def _leaves(sets: DataFrame) -> DataFrame:
         level += 1
         pick = F.pmod(F.xxhash64("path", F.lit(level)), F.lit(COORDINATES)).cast("int")
         at = at.join(sets.select("node", "signature"), "node").select(
-            "node", F.xxhash64("path", F.col("signature")[pick]).alias("path"), F.col("size").alias("before"))
+            "node", "tree", F.xxhash64("path", F.col("signature")[pick]).alias("path"), F.col("size").alias("before"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -249,9 +265,9 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
     their sets have a Jaccard similarity of ``similarity`` or more; every link counted was
     confirmed on the full sets. ``component_id`` is the smallest key reachable over links,
     and ``kept`` marks the row whose key it is. Equal sets are joined first and then stand
-    for one. Candidates come from TREES trees (see ``_leaves``). Each set is first checked against
-    its best partners; members of a leaf that may still link two groups are then compared
-    with each other in full.
+    for one. Candidates come from TREES trees (see ``_leaves``). In FIRST_TREES of them, the
+    members of a leaf are linked up by as few pairs as that takes. Members of any leaf that
+    may still link two groups are then compared with each other in full.
 
     Texts of fewer words are one shingle. Null, empty and wordless texts have none and are
     linked with nothing. A null key is never a component's id while another key is there.
@@ -273,13 +289,15 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
         members = leaves.join(groups, "node").join(sets.select("node", "n_shingles", "signature"), "node")
         return members.groupBy("leaf").agg(F.collect_list(F.struct("node", "n_shingles", "group", "signature")).alias("m"))
 
-    pairs = map_batches(members_of(leaves), _best_pairs(similarity), "a long, b long").distinct()
-    pairs = saved(pairs, "duplicate-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = saved(sets.join(ends, "node").select("node", *same), "duplicate-wanted")
-    texts = map_batches(df.select("text"), _wanted_sets(shingle, _fingerprint_filter(wanted)),
-                        "set_a long, set_b long, shingles array<bigint>")
-    full = saved(texts.join(wanted, same).groupBy("node").agg(F.first("shingles").alias("shingles")), "duplicate-shingles")
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        wanted = saved(sets.join(nodes.distinct(), "node").select("node", *same), "duplicate-wanted")
+        texts = map_batches(df.select("text"), _wanted_sets(shingle, _fingerprint_filter(wanted)),
+                            "set_a long, set_b long, shingles array<bigint>")
+        return saved(texts.join(wanted, same).groupBy("node").agg(F.first("shingles").alias("shingles")), "duplicate-shingles")
+
+    first = leaves.filter(F.col("tree") < FIRST_TREES)
+    pairs = saved(map_batches(members_of(first), _spanning_pairs(similarity), "a long, b long").distinct(), "duplicate-pairs")
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     a, b = (full.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
     checked = pairs.join(a, "a").join(b, "b").select("a", "b", common.alias("common"), (F.size("sa") + F.size("sb")).alias("sum"))
@@ -295,7 +313,8 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
     rest = leaves.join(apart.filter("lo < hi").select("leaf"), "leaf")
     rest = saved(map_batches(members_of(rest), _undecided(similarity), "leaf long, node long"), "duplicate-undecided")
     if not rest.isEmpty():
-        leaf = rest.join(full, "node").groupBy("leaf").agg(F.collect_list(F.struct("node", "shingles")).alias("m"))
+        leaf = rest.join(full_sets(rest.select("node")), "node").groupBy("leaf").agg(
+            F.collect_list(F.struct("node", "shingles")).alias("m"))
         more = saved(map_batches(leaf.select("m"), _leaf_links(similarity), "a long, b long").distinct(), "duplicate-links")
         groups = grouped(links.union(more))
 
