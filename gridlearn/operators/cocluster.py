@@ -77,7 +77,7 @@ class Coclustering:
     cells: np.ndarray           # leaf clusters: K_r x K_c weights
     row_path: str               # (value, cluster, frequency)
     col_path: str
-    merges: dict[str, list[tuple[int, int, int, float]]] = field(default_factory=dict)
+    merges: dict[str, list[tuple[int, int, int, float, int]]] = field(default_factory=dict)
 
     # ----------------------------------------------------------------- costs
     def cost(self, cells: np.ndarray, sizes_r: list[int], sizes_c: list[int]) -> float:
@@ -106,7 +106,8 @@ class Coclustering:
     # ----------------------------------------------------------------- hierarchy
     def build_hierarchy(self) -> None:
         """Bottom-up merges of the two clusters (on either dimension) whose merge raises
-        the cost least, down to one cell; nodes are numbered after the leaves.
+        the cost least, down to one cell; nodes are numbered after the leaves. A merge is
+        (node, node, new node, cost of the grid after it, its place among all merges).
 
         The cost change of every pair of one dimension is computed at once from the
         terms the merge touches (cells, part totals and within-part value terms); terms
@@ -147,13 +148,28 @@ class Coclustering:
                 if best is None or c < best[0]:
                     best = (c, d, a, b, cand, nsz)
             c, d, a, b, cand, nsz = best
-            merges[d].append((ids[d][a], ids[d][b], nxt[d], c))
+            merges[d].append((ids[d][a], ids[d][b], nxt[d], c, len(merges["r"]) + len(merges["c"])))
             ids[d][a] = nxt[d]
             del ids[d][b]
             nxt[d] += 1
             cells, sizes[d] = cand, nsz
         self.merges = {self.rows.name: merges["r"], self.cols.name: merges["c"]}
 
+    def merge_order(self) -> list[tuple[int, float]]:
+        """Dimension (0: rows, 1: columns) and cost of every merge, first to last."""
+        both = [(step, axis, cost) for axis, dim in enumerate((self.rows, self.cols))
+                for *_, cost, step in self.merges.get(dim.name, [])]
+        return [(axis, cost) for _, axis, cost in sorted(both)]
+
+    def cheapest(self) -> tuple[int, int]:
+        """Parts per dimension of the cheapest grid between the leaves and one cell."""
+        shape, best, least = list(self.cells.shape), self.cells.shape, self.leaf_cost()
+        for axis, cost in self.merge_order():
+            shape[axis] -= 1
+            if cost <= least:
+                best, least = tuple(shape), cost
+        return best
+
     def to_json(self) -> str:
         return json.dumps({
             "rows": self.rows.__dict__, "cols": self.cols.__dict__, "cells": self.cells.tolist(),
@@ -189,7 +205,7 @@ class Coclustering:
         for dim, k_target in ((self.rows.name, row_parts), (self.cols.name, col_parts)):
             leaves = len(self.rows.sizes if dim == self.rows.name else self.cols.sizes)
             members = {i: [i] for i in range(leaves)}
-            for a, b, new, _ in self.merges.get(dim, []):
+            for a, b, new, *_ in self.merges.get(dim, []):
                 if len(members) <= k_target:
                     break
                 members[new] = members.pop(a) + members.pop(b)
@@ -244,7 +260,10 @@ def _sizes(assign: DataFrame, k: int) -> list[int]:
 
 def fit(cells: DataFrame, row_name: str, col_name: str, work_dir: str, row_clusters: int = 40,
         col_clusters: int = 24, sweeps: int = 6, seed: int = 1) -> Coclustering:
-    """Fit a coclustering of ``cells`` = (r, c, n) with n > 0."""
+    """Fit a coclustering of ``cells`` = (r, c, n) with n > 0.
+
+    The sweeps start from ``row_clusters`` x ``col_clusters``; the clusters returned are
+    those of the cheapest grid among their merges."""
     cells = persist_table(cells.groupBy("r", "c").agg(F.sum("n").alias("n")).filter(F.col("n") > 0),
                           os.path.join(work_dir, "cells"))
     stats = {}
@@ -283,15 +302,22 @@ def fit(cells: DataFrame, row_name: str, col_name: str, work_dir: str, row_clust
     rs, cs = _sizes(ra, kr), _sizes(ca, kc)
     r_order = [i for i in np.argsort(-m.sum(axis=1), kind="stable") if rs[i] > 0]
     c_order = [j for j in np.argsort(-m.sum(axis=0), kind="stable") if cs[j] > 0]
-    final = {}
-    for name, assign, order, label in (("rows", ra, r_order, "r"), ("cols", ca, c_order, "c")):
-        remap = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(int(old)), F.lit(new))])
-        final[name] = persist_table(assign.withColumn("cluster", F.element_at(remap, F.col("cluster")).cast("int")),
-                                    os.path.join(work_dir, f"{name}-final"))
-    m = m[np.ix_(r_order, c_order)]
-    cc = Coclustering(Dimension(row_name, stats[row_name][1], stats[row_name][2], [rs[i] for i in r_order]),
-                      Dimension(col_name, stats[col_name][1], stats[col_name][2], [cs[j] for j in c_order]), m,
-                      os.path.join(work_dir, "rows-final"), os.path.join(work_dir, "cols-final"))
+    start = Coclustering(Dimension(row_name, *stats[row_name][1:], [rs[i] for i in r_order]),
+                         Dimension(col_name, *stats[col_name][1:], [cs[j] for j in c_order]),
+                         m[np.ix_(r_order, c_order)], "", "")
+    start.build_hierarchy()
+    best, *groups = start.cut(*start.cheapest())
+    ranks = [np.argsort(-best.sum(axis=1), kind="stable"), np.argsort(-best.sum(axis=0), kind="stable")]
+    dims, paths = [], []
+    for dim, assign, order, parts, rank, name in zip((start.rows, start.cols), (ra, ca), (r_order, c_order), groups,
+                                                     ranks, ("rows", "cols")):
+        parts = [parts[i] for i in rank]
+        remap = F.create_map(*[x for new, part in enumerate(parts) for leaf in part
+                               for x in (F.lit(int(order[leaf])), F.lit(new))])
+        paths.append(os.path.join(work_dir, f"{name}-final"))
+        persist_table(assign.withColumn("cluster", F.element_at(remap, F.col("cluster")).cast("int")), paths[-1])
+        dims.append(Dimension(dim.name, dim.values, dim.value_log_fact, [sum(dim.sizes[i] for i in part) for part in parts]))
+    cc = Coclustering(*dims, best[np.ix_(*ranks)], *paths)
     cc.build_hierarchy()
     return cc
 

@@ -135,15 +135,36 @@ def fine_binned(wide: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, lis
     return wide.withColumns({c: fine_value(F.col(c).cast("double")) for c in big}), big
 
 
+def quantile_edges(wide: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    """For each column with more than ``FINE_BINS`` distinct values, the smallest values of
+    ``FINE_BINS`` bins with as many rows each (one job of mergeable sketches for all)."""
+    big = binned_columns(wide, columns)
+    if not big:
+        return {}
+    long_ = wide.select(*[F.nullif(F.col(c), F.lit(math.nan)).alias(c) for c in big]).unpivot([], big, "variable", "value")
+    shares = [k / FINE_BINS for k in range(1, FINE_BINS)]
+    rows = long_.groupBy("variable").agg(F.percentile_approx("value", shares, 10 * FINE_BINS).alias("edges")).collect()
+    return {r["variable"]: np.unique([-math.inf, *r["edges"]]) for r in rows}
+
+
+def _bin_of(edges: np.ndarray):
+    """The smallest value of each number's bin, null for nulls and NaN."""
+    @F.pandas_udf("double")
+    def low(x: pd.Series) -> pd.Series:
+        return pd.Series(edges[np.searchsorted(edges, x.to_numpy(), side="right") - 1], index=x.index).where(x.notna())
+
+    return low
+
+
 def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(variable, value, lo, __y, n): class counts per distinct value, or per fine bin for
-    columns with many values; ``value`` and ``lo`` are the largest and smallest raw values
-    of the bin, so a cut midway between one bin's ``value`` and the next bin's ``lo``
+    """(variable, value, lo, __y, n): class counts per distinct value, or per equal-frequency
+    bin for columns with many values; ``value`` and ``lo`` are the largest and smallest raw
+    values of the bin, so a cut midway between one bin's ``value`` and the next bin's ``lo``
     separates their raw values exactly."""
     columns = list(columns)
     wide = df.select(TARGET, *[F.col(c).cast("double").alias(c) for c in columns])
-    big = set(binned_columns(wide, columns))
-    structs = {c: F.struct(F.col(c).alias("v"), (fine_value(F.col(c)) if c in big else F.col(c)).alias("k"))
+    bins = {c: _bin_of(edges) for c, edges in quantile_edges(wide, columns).items()}
+    structs = {c: F.struct(F.col(c).alias("v"), (bins[c](F.col(c)) if c in bins else F.col(c)).alias("k"))
                for c in columns}
     long_ = wide.select(TARGET, *[s.alias(c) for c, s in structs.items()]).unpivot(
         [TARGET], columns, "variable", "s")

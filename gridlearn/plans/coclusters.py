@@ -88,10 +88,10 @@ def hierarchy_frame(spark: SparkSession, model: cc.Coclustering) -> DataFrame:
         parent: dict[int, int] = {}
         level: dict[int, float] = {}
         nodes = {i: (float(freq[i]), dim.sizes[i]) for i in range(len(dim.sizes))}
-        for a, b, new, cost in model.merges.get(dim.name, []):
+        for a, b, new, cost, _ in model.merges.get(dim.name, []):
             parent[a] = parent[b] = new
             nodes[new] = (nodes[a][0] + nodes[b][0], nodes[a][1] + nodes[b][1])
-            level[new] = 1.0 - (cost - best) / (null - best) if null != best else 1.0
+            level[new] = max(0.0, 1.0 - (cost - best) / (null - best)) if null > best else 0.0
         for i, (f, v) in sorted(nodes.items()):
             rows.append((dim.name, f"{p}{i + 1}", f"{p}{parent[i] + 1}" if i in parent else "",
                          f, int(v), float(inter[i]) if i < len(dim.sizes) else None,
@@ -147,8 +147,6 @@ def simplify_coclustering(spark: SparkSession, data_dir: str, max_preserved_info
     model, _ = fitted(spark, data_dir, "usages")
     kr, kc = model.cells.shape
     full = model.mutual_information(model.cells) or 1.0
-    order = sorted([(c, "r") for *_, c in model.merges.get(model.rows.name, [])]
-                   + [(c, "c") for *_, c in model.merges.get(model.cols.name, [])])
     r, c = kr, kc
 
     def ok(r_, c_):
@@ -158,13 +156,10 @@ def simplify_coclustering(spark: SparkSession, data_dir: str, max_preserved_info
                 and (max_part_numbers <= 0 or max(r_, c_) <= max_part_numbers)
                 and (max_preserved_information <= 0 or info <= max_preserved_information))
 
-    for _, d in order:
+    for axis, _ in model.merge_order():
         if ok(r, c):
             break
-        if d == "r" and r > 1:
-            r -= 1
-        elif d == "c" and c > 1:
-            c -= 1
+        r, c = (r - 1, c) if axis == 0 else (r, c - 1)
     cells, rg, cg = model.cut(r, c)
     info = model.mutual_information(cells) / full
     rows = [(f"A{i + 1}", f"P{j + 1}", float(cells[i, j]), len(rg), len(cg), r * c, float(info))

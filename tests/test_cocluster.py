@@ -13,6 +13,8 @@ def test_planted_blocks_are_recovered(spark, tmp_path):
     cells = spark.createDataFrame(rows, "r string, c string, n double")
     model = cc.fit(cells, "row", "col", str(tmp_path), row_clusters=6, col_clusters=4, sweeps=4)
     assert model.leaf_cost() < model.null_cost()
+    assert model.cells.shape == (2, 2)  # not asked for
+    assert all(cost >= model.leaf_cost() for _, cost in model.merge_order())
     ra = spark.read.parquet(model.row_path)
     mixed = ra.withColumn("block", (F.substring("value", 2, 3).cast("int") >= 60).cast("int")) \
         .groupBy("cluster").agg(F.count_distinct("block").alias("k")).filter("k > 1").count()

@@ -45,3 +45,11 @@ def test_cluster_members_have_typicality_in_unit_range(spark):
     assert m.filter((F.col("typicality") < 0) | (F.col("typicality") > 1)).count() == 0
     assigned = coclusters.assign_account_clusters(spark, d)
     assert assigned.count() == m.count()
+
+
+def test_level_of_a_predictor_does_not_depend_on_its_number_of_values(spark):
+    for values in (4000, 6000, 50_000):
+        x = 2020 + F.pmod(F.xxhash64("id"), F.lit(values)) / values * 4
+        df = spark.range(60_000).select(x.alias("year")).withColumn("y", (F.col("year") > 2021.7).cast("string"))
+        part = supervised_partitions(df, "y", ["year"], [])["year"]
+        assert part.level > 0.97 and len(part.counts) <= 3
