@@ -304,11 +304,8 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
     links = saved(checked.filter(F.col("common") >= (F.col("sum") - F.col("common")) * similarity - 1e-9).select("a", "b"),
                   "duplicate-links")
 
-    def grouped(links: DataFrame) -> DataFrame:
-        return saved(sets.select("node").join(components(links), "node", "left").select(
-            "node", F.coalesce("group", "node").alias("group")), "duplicate-groups")
-
-    groups = grouped(links)
+    groups = saved(sets.select("node").join(components(links), "node", "left").select(
+        "node", F.coalesce("group", "node").alias("group")), "duplicate-groups")
     apart = leaves.join(groups, "node").groupBy("leaf").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
     rest = leaves.join(apart.filter("lo < hi").select("leaf"), "leaf")
     rest = saved(map_batches(members_of(rest), _undecided(similarity), "leaf long, node long"), "duplicate-undecided")
@@ -316,7 +313,12 @@ def near_duplicates(df: DataFrame, shingle: int = 5, similarity: float = 0.8, ke
         leaf = rest.join(full_sets(rest.select("node")), "node").groupBy("leaf").agg(
             F.collect_list(F.struct("node", "shingles")).alias("m"))
         more = saved(map_batches(leaf.select("m"), _leaf_links(similarity), "a long, b long").distinct(), "duplicate-links")
-        groups = grouped(links.union(more))
+        # only links between different groups are left to follow
+        a, b = (groups.select(F.col("node").alias(c), F.col("group").alias(f"g{c}")) for c in "ab")
+        between = more.join(a, "a").join(b, "b").filter("ga <> gb").select(F.col("ga").alias("a"), F.col("gb").alias("b"))
+        merged = components(between).select(F.col("node").alias("group"), F.col("group").alias("into"))
+        groups = saved(groups.join(merged, "group", "left").select("node", F.coalesce("into", "group").alias("group")),
+                       "duplicate-groups")
 
     least = sets.select("node", "least", *same).join(groups, "node")
     ids = least.groupBy("group").agg(F.min("least").alias("component_id"))

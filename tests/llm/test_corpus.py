@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlearn.llm import attention, quality_rules
+from gridlearn.llm import attention, near_duplicates as joins, quality_rules
 from gridlearn.llm.decontamination import align, find_leaks
 from gridlearn.llm.importance import kth_largest, resample
 from gridlearn.llm.mixing import cycled_weights, mix_sources, source_targets
@@ -104,6 +104,14 @@ def test_near_duplicates(spark, docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_left_to_the_second_pass(spark, docs, monkeypatch):
+    """Links that the first trees miss are all found by the comparison inside leaves."""
+    columns = ["doc_id", "component_id"]
+    before = {tuple(r) for r in near_duplicates(docs).select(columns).collect()}
+    monkeypatch.setattr(joins, "FIRST_TREES", 0)
+    assert {tuple(r) for r in near_duplicates(docs).select(columns).collect()} == before
+
+
 def test_repeats(spark, docs, texts):
     seen, expected = set(), {}
     for i, t, _ in texts:
