@@ -9,10 +9,10 @@ Costs (natural logarithms), N rows, J classes, K candidate inputs:
 
 * null model: ln 2 + ln C(N + J - 1, J - 1) + ln N! - sum_j ln n_j!
 * intervals: ln 2 + ln K + U(g, G) + U(I-1, P-1) + (I-1) ln(P-1) - ln (I-1)!
-  + sum_i ln C(n_i + J - 1, J - 1) + sum_i (ln n_i! - sum_j ln n_ij!), with G = ceil(log2 N),
-  granularity g in 1..G and P = 2^g elementary equal-frequency bins;
-* groups: ln 2 + ln K + U(g, G) + U(I-1, V-1) + ln sum_{k<=I} S(V, k) + the same class
-  prior and data terms, values rarer than N / 2^g pooled at granularity g;
+  + sum_i ln C(n_i + J - 1, J - 1) + sum_i (ln n_i! - sum_j ln n_ij!), with G = ceil(log2 N)
+  and P = 2^g, g the smallest with P >= I; cuts lie between any two neighbouring values;
+* groups of V distinct values: ln 2 + ln K + U(1, G) + U(I-1, V-1) + ln sum_{k<=I} S(V, k)
+  + the same class prior and data terms;
 * level = max(0, 1 - cost / null cost).
 """
 
@@ -32,8 +32,8 @@ from ..functions.costs import (
     universal_cost,
 )
 
+#: Rows that the dynamic programme takes; longer tables are searched coarsely, then refined.
 DP_MAX_BINS = 400
-MAX_INTERVALS = 40
 GREEDY_MAX_VALUES = 300
 
 
@@ -85,21 +85,21 @@ def _part_cost_fn(j: int):
     return cost
 
 
+def _part_costs(cells: np.ndarray) -> np.ndarray:
+    """Cost of each part (row) of a count matrix."""
+    j = cells.shape[-1]
+    return log_factorial(cells.sum(axis=-1) + j - 1) - math.lgamma(j) - log_factorial(cells).sum(axis=-1)
+
+
 def _best_cut(cum: np.ndarray, extra_cost):
     """Best of one part and every two-part cut of B bins (vectorized); returns
     (total, end indices)."""
-    bins, j = cum.shape[0] - 1, cum.shape[1]
-    lf_jm1 = float(log_factorial(j - 1))
-
-    def costs(c: np.ndarray) -> np.ndarray:
-        n = c.sum(axis=-1)
-        return log_factorial(n + j - 1) - lf_jm1 - log_factorial(c).sum(axis=-1)
-
-    one = float(costs(cum[bins][None, :])[0]) + extra_cost(1)
+    bins = cum.shape[0] - 1
+    one = float(_part_costs(cum[bins][None, :])[0]) + extra_cost(1)
     if bins < 2:
         return one, [bins]
     left = cum[1:bins]
-    two = costs(left) + costs(cum[bins][None, :] - left) + extra_cost(2)
+    two = _part_costs(left) + _part_costs(cum[bins][None, :] - left) + extra_cost(2)
     k = int(np.argmin(two))
     if two[k] < one:
         return float(two[k]), [k + 1, bins]
@@ -216,12 +216,41 @@ def _greedy_any(cells: np.ndarray, extra_cost):
     return best_total, best_groups
 
 
-def _greedy_partition(cells: np.ndarray, extra_cost, contiguous: bool = True):
-    """Bottom-up merges of adjacent (or any, when not contiguous) parts; returns
-    (total, list of member-index lists)."""
-    if contiguous:
-        return _greedy_contiguous(cells, extra_cost)
-    return _greedy_any(cells, extra_cost)
+def _settle(cum: np.ndarray, ends: list[int]) -> list[int]:
+    """Each cut moved to its cheapest place between its neighbours, until none moves."""
+    edges, moved = [0, *ends], True
+    while moved:
+        moved = False
+        for k in range(1, len(edges) - 1):
+            lo, hi = edges[k - 1], edges[k + 1]
+            mid = cum[lo + 1:hi]
+            costs = _part_costs(mid - cum[lo]) + _part_costs(cum[hi] - mid)
+            at = int(np.argmin(costs))
+            if costs[at] < costs[edges[k] - lo - 1] - 1e-9:
+                edges[k], moved = lo + 1 + at, True
+    return edges[1:]
+
+
+def _segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
+    """Cheapest runs of consecutive rows, ``max_parts`` at most (0: any number); returns
+    (total, end indices). Above DP_MAX_BINS rows, the better of merged rows and of the
+    optimum over DP_MAX_BINS even blocks is refined row by row."""
+    bins = cum.shape[0] - 1
+    cap = max_parts or bins
+    if cap <= 2:
+        return _best_cut(cum, extra_cost)
+    if bins <= DP_MAX_BINS:
+        return _dp_partition(cum, extra_cost, cap)
+    _, merged = _greedy_contiguous(np.diff(cum, axis=0), lambda i: extra_cost(i) if i <= cap else math.inf)
+    rows = cum.sum(axis=1)
+    blocks = np.searchsorted(rows, np.arange(1, DP_MAX_BINS) * rows[-1] / DP_MAX_BINS)
+    blocks = np.unique([0, *blocks, bins])
+    _, even = _dp_partition(cum[blocks], extra_cost, cap)
+    found = []
+    for ends in ([g[-1] + 1 for g in merged], [int(blocks[e]) for e in even]):
+        ends = _settle(cum, ends)
+        found.append((float(_part_costs(np.diff(cum[[0, *ends]], axis=0)).sum()) + extra_cost(len(ends)), ends))
+    return min(found)
 
 
 @dataclass
@@ -261,40 +290,15 @@ def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing
     nc = null_cost(class_tot)
     big_g = max(1, math.ceil(math.log2(max(n, 2))))
     m = all_cells.shape[0]
-    cum_rows = np.vstack([np.zeros(all_cells.shape[1]), np.cumsum(all_cells, axis=0)])
-    row_tot = cum_rows.sum(axis=1)
-    cap = max_parts if max_parts > 0 else MAX_INTERVALS
-    best = (np.inf, None, None)  # cost, ends over distinct rows, g
-    prev_bins = -1
-    for g in range(1, big_g + 1):
-        p = 2 ** g
-        # elementary bins: a row ends a bin when it holds a position ceil(k N / P)
-        pos = np.ceil(np.arange(1, p) * n / p)
-        idx = np.searchsorted(row_tot[1:], pos, side="left")
-        ends = np.unique(np.concatenate([idx + 1, [m]]))
-        ends = ends[(ends >= 1) & (ends <= m)]
-        bins = len(ends)
-        if bins == prev_bins and bins == m:
-            break
-        prev_bins = bins
-        cum = cum_rows[np.concatenate([[0], ends])]
-        base = LN2 + math.log(n_inputs) + universal_cost(g, big_g)
+    cum = np.vstack([np.zeros(all_cells.shape[1]), np.cumsum(all_cells, axis=0)])
 
-        def extra(i, p=p, base=base):
-            return base + universal_cost(i - 1, p - 1) + (i - 1) * math.log(p - 1) - math.lgamma(i)
+    def extra(i):
+        g = max(1, math.ceil(math.log2(i)))
+        p = 2 ** g
+        return (LN2 + math.log(n_inputs) + universal_cost(g, big_g) + universal_cost(i - 1, p - 1)
+                + (i - 1) * math.log(p - 1) - math.lgamma(i))
 
-        if cap <= 2:
-            total, seg_ends = _best_cut(cum, extra)
-        elif bins <= DP_MAX_BINS:
-            total, seg_ends = _dp_partition(cum, extra, cap)
-        else:
-            bin_cells = np.diff(cum, axis=0)
-            total, groups = _greedy_partition(bin_cells, extra, contiguous=True)
-            groups = groups if len(groups) <= cap else groups
-            seg_ends = [g_[-1] + 1 for g_ in groups]
-        if total < best[0]:
-            best = (total, [int(ends[e - 1]) for e in seg_ends], g)
-    cost, row_ends, _ = best
+    cost, row_ends = _segments(cum, extra, max_parts)
     level = max(0.0, 1.0 - cost / nc) if nc > 0 else 0.0
     if level <= 0.0:
         row_ends = [m]
@@ -333,62 +337,28 @@ def group(values: list[str], cells: np.ndarray, n_inputs: int, max_parts: int =
     values = [values[i] for i in order]
     cells = cells[order]
     totals = totals[order]
-    cap = max_parts if max_parts > 0 else 10**9
-    best = (np.inf, None, None)
-    prev_v = -1
-    for g in range(1, big_g + 1):
-        thr = n / (2 ** g)
-        rare = totals < thr
-        if rare.sum() >= 2:
-            keep = np.where(~rare)[0]
-            pool = np.where(rare)[0]
-            members = [[int(i)] for i in keep] + [[int(i) for i in pool]]
-            vcells = np.vstack([cells[keep], cells[pool].sum(axis=0)[None, :]])
-        else:
-            members = [[i] for i in range(len(values))]
-            vcells = cells
-        v = len(members)
-        if v == prev_v and g > 1:
-            if v == len(values):
-                break
-            continue
-        prev_v = v
-        if v > 4000:
-            continue
-        lstir = log_stirling_cumulative(v)
-        base = LN2 + math.log(n_inputs) + universal_cost(g, big_g)
-
-        def extra(i, v=v, base=base, lstir=lstir):
-            return base + universal_cost(i - 1, v - 1) + float(lstir[min(i, v)])
-
-        # contiguous groups in the order of the first class share (exact for two classes)
-        share = (vcells[:, 0] + 0.5) / (vcells.sum(axis=1) + 1.0)
-        so = np.argsort(share, kind="stable")
-        cum = np.vstack([np.zeros(vcells.shape[1]), np.cumsum(vcells[so], axis=0)])
-        if v <= DP_MAX_BINS:
-            total, ends = _dp_partition(cum, extra, min(cap, MAX_INTERVALS))
-            starts = [0] + ends[:-1]
-            gs = [[int(so[k]) for k in range(s, e)] for s, e in zip(starts, ends)]
-        else:
-            total, gs0 = _greedy_partition(vcells[so], extra, contiguous=True)
-            gs = [[int(so[k]) for k in grp] for grp in gs0]
-        if vcells.shape[1] > 2 and v <= GREEDY_MAX_VALUES:
-            t2, g2 = _greedy_partition(vcells, extra, contiguous=False)
-            if t2 < total and len(g2) <= cap:
-                total, gs = t2, g2
-        if total < best[0]:
-            best = (total, [[m for vi in grp for m in members[vi]] for grp in gs],
-                    members[-1] if rare.sum() >= 2 else None)
-    cost, groups_idx, pooled = best
+    v = len(values)
+    lstir = log_stirling_cumulative(v)
+    base = LN2 + math.log(n_inputs) + universal_cost(1, big_g)
+
+    def extra(i):
+        return base + universal_cost(i - 1, v - 1) + float(lstir[i])
+
+    # contiguous groups in the order of the first class share (exact for two classes)
+    so = np.argsort((cells[:, 0] + 0.5) / (totals + 1.0), kind="stable")
+    cost, ends = _segments(np.vstack([np.zeros(cells.shape[1]), np.cumsum(cells[so], axis=0)]), extra, max_parts)
+    groups_idx = [so[s:e].tolist() for s, e in zip([0, *ends[:-1]], ends)]
+    if cells.shape[1] > 2 and v <= GREEDY_MAX_VALUES:
+        other, merged = _greedy_any(cells, lambda i: extra(i) if i <= (max_parts or v) else math.inf)
+        if other < cost:
+            cost, groups_idx = other, merged
     level = max(0.0, 1.0 - cost / nc) if nc > 0 else 0.0
-    if level <= 0.0 or groups_idx is None:
+    if level <= 0.0:
         groups_idx = [list(range(len(values)))]
     gcounts = [cells[grp].sum(axis=0) for grp in groups_idx]
     # number groups by decreasing frequency
     go = sorted(range(len(groups_idx)), key=lambda k: (-gcounts[k].sum(), min(values[i] for i in groups_idx[k])))
     mapping, counts, labels = {}, [], []
-    default = 1
-    largest = 0
     for new, k in enumerate(go, start=1):
         grp = sorted(groups_idx[k], key=lambda i: (-totals[i], values[i]))
         for i in grp:
@@ -396,10 +366,5 @@ def group(values: list[str], cells: np.ndarray, n_inputs: int, max_parts: int =
         counts.append(gcounts[k].astype(int).tolist())
         shown = [values[i] for i in grp[:3]]
         labels.append("{" + ", ".join(shown) + (", ...}" if len(grp) > 3 else "}"))
-        if pooled is not None and any(values[i] in {values[p] for p in pooled} for i in grp):
-            default = new
-        if gcounts[k].sum() > largest and pooled is None:
-            largest = gcounts[k].sum()
-            default = new
     return Partition("categorical", level, float(cost), float(nc), groups=mapping,
-                     default_part=default, counts=counts, labels=labels)
+                     counts=counts, labels=labels)

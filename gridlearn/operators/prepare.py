@@ -9,8 +9,8 @@ Bounds on the per-variable tables:
 
 * a numerical column with more than ``FINE_BINS`` distinct values is first reduced to
   ``FINE_BINS`` equal-frequency bins by a mergeable quantile sketch;
-* categorical values rarer than ``N / FINE_BINS`` are pooled into one value before the
-  search; unseen and pooled values share the default group.
+* the ``FINE_BINS`` most frequent values of a categorical column are searched one by one;
+  the others are one value in the search, and their group also takes unseen values.
 """
 
 from __future__ import annotations
@@ -174,17 +174,18 @@ def numeric_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return t.select("variable", F.max("hi").over(w).alias("value"), F.min("lo").over(w).alias("lo"), TARGET, "n")
 
 
-def categorical_count_table(df: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
+def categorical_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(variable, value, __y, n): class counts of the ``FINE_BINS`` most frequent values of
+    each column, and of all its other values together."""
     long_ = df.select(TARGET, *[cat(c).alias(c) for c in columns]).unpivot(
         [TARGET], list(columns), "variable", "value")
     counts = long_.groupBy("variable", "value", TARGET).agg(F.count(F.lit(1)).alias("n"))
-    threshold = n_rows / FINE_BINS
-    if threshold <= 1:
-        return counts
-    tot = counts.groupBy("variable", "value").agg(F.sum("n").alias("__t"))
-    pooled = counts.join(tot, ["variable", "value"]).withColumn(
-        "value", F.when(F.col("__t") < threshold, F.lit(POOLED)).otherwise(F.col("value")))
-    return pooled.groupBy("variable", "value", TARGET).agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("variable").orderBy(F.desc("total"), "value")
+    frequent = counts.groupBy("variable", "value").agg(F.sum("n").alias("total")).withColumn(
+        "rank", F.row_number().over(order)).filter(F.col("rank") <= FINE_BINS).select("variable", "value", "rank")
+    value = F.when(F.col("rank").isNull(), F.lit(POOLED)).otherwise(F.col("value"))
+    return counts.join(frequent, ["variable", "value"], "left").groupBy(
+        "variable", value.alias("value"), TARGET).agg(F.sum("n").alias("n"))
 
 
 def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str],
@@ -197,7 +198,6 @@ def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], ca
     if classes is None:
         classes = class_counts(df, target)
     names = [c for c, _ in classes]
-    n_rows = sum(n for _, n in classes)
     k = n_inputs or max(1, len(numeric) + len(categorical))
     ship_package(df.sparkSession)
     base = df.withColumn(TARGET, cat(target))
@@ -208,7 +208,7 @@ def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], ca
             _search_numeric(names, k, max_parts), "variable string, spec string").collect()
         out.update({r["variable"]: partition_from_json(r["spec"]) for r in res})
     if categorical:
-        table = categorical_count_table(base, categorical, n_rows)
+        table = categorical_count_table(base, categorical)
         res = table.groupBy("variable").applyInPandas(
             _search_categorical(names, k, max_parts), "variable string, spec string").collect()
         out.update({r["variable"]: partition_from_json(r["spec"]) for r in res})

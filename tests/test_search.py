@@ -102,3 +102,35 @@ def test_best_cut_matches_exhaustive_two_part_search():
     for k in range(1, 9):
         best = min(best, _segment_cost(cells, [k, 9]) + extra(2))
     assert math.isclose(total, best, rel_tol=1e-12)
+
+
+def _interval_level(cells, ends, inputs):
+    """Level of the intervals by the written-out formula."""
+    n, parts = cells.sum(), len(ends)
+    most = math.ceil(math.log2(n))
+    prior = min(costs.universal_cost(g, most) + costs.universal_cost(parts - 1, 2**g - 1)
+                + (parts - 1) * math.log(2**g - 1) for g in range(1, most + 1) if 2**g >= parts)
+    cost = math.log(2 * inputs) + prior - math.lgamma(parts) + _segment_cost(cells, ends)
+    return max(0.0, 1 - cost / costs.null_cost(cells.sum(axis=0)))
+
+
+def test_levels_are_the_best_of_all_cuts():
+    rng = np.random.default_rng(13)
+    for _ in range(5):
+        share = np.repeat(rng.random(3), 3)
+        n = rng.integers(5, 90, 9)
+        yes = rng.binomial(n, share)
+        cells = np.stack([yes, n - yes], axis=1).astype(float)
+        best = max(_interval_level(cells, [*cuts, 9], 4) for k in range(9) for cuts in itertools.combinations(range(1, 9), k))
+        assert math.isclose(modl.discretize(np.arange(9.0), cells, False, None, 4).level, best, abs_tol=1e-9)
+
+
+def test_long_tables_are_cut_as_well_as_by_the_dynamic_programme(monkeypatch):
+    rng = np.random.default_rng(17)
+    share = np.repeat([0.1, 0.6, 0.3, 0.9, 0.2], [310, 40, 250, 7, 293])
+    yes = rng.binomial(30, share)
+    cells = np.stack([yes, 30 - yes], axis=1).astype(float)
+    fast = modl.discretize(np.arange(900.0), cells, False, None, 4)
+    monkeypatch.setattr(modl, "DP_MAX_BINS", 900)
+    exact = modl.discretize(np.arange(900.0), cells, False, None, 4)
+    assert exact.level > 0.05 and fast.level >= 0.99 * exact.level
