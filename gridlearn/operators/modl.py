@@ -10,7 +10,8 @@ Costs (natural logarithms), N rows, J classes, K candidate inputs:
 * null model: ln 2 + ln C(N + J - 1, J - 1) + ln N! - sum_j ln n_j!
 * intervals: ln 2 + ln K + U(g, G) + U(I-1, P-1) + (I-1) ln(P-1) - ln (I-1)!
   + sum_i ln C(n_i + J - 1, J - 1) + sum_i (ln n_i! - sum_j ln n_ij!), with G = ceil(log2 N)
-  and P = 2^g, g the smallest with P >= I; cuts lie between any two neighbouring values;
+  and P = 2^g >= I; cuts lie at the edges of P equal-frequency bins, which keeps noise in one
+  part, or, with ``free_cuts``, between any two neighbouring values;
 * groups of V distinct values: ln 2 + ln K + U(1, G) + U(I-1, V-1) + ln sum_{k<=I} S(V, k)
   + the same class prior and data terms;
 * level = max(0, 1 - cost / null cost).
@@ -274,7 +275,8 @@ def _fmt(x: float) -> str:
 
 
 def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing_cells: np.ndarray | None,
-               n_inputs: int, max_parts: int = 0, lows: np.ndarray | None = None) -> Partition:
+               n_inputs: int, max_parts: int = 0, lows: np.ndarray | None = None,
+               free_cuts: bool = False) -> Partition:
     """Best right-closed intervals for sorted distinct ``values`` with class ``cells``.
 
     Missing values (``missing_cells``) sort below every number. ``lows`` holds, per
@@ -289,16 +291,32 @@ def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing
     n = float(class_tot.sum())
     nc = null_cost(class_tot)
     big_g = max(1, math.ceil(math.log2(max(n, 2))))
-    m = all_cells.shape[0]
+    m = len(all_cells)
     cum = np.vstack([np.zeros(all_cells.shape[1]), np.cumsum(all_cells, axis=0)])
 
-    def extra(i):
-        g = max(1, math.ceil(math.log2(i)))
+    def extra(i, g=None):
+        g = g or max(1, math.ceil(math.log2(i)))
         p = 2 ** g
+        if i > p:
+            return math.inf
         return (LN2 + math.log(n_inputs) + universal_cost(g, big_g) + universal_cost(i - 1, p - 1)
                 + (i - 1) * math.log(p - 1) - math.lgamma(i))
 
-    cost, row_ends = _segments(cum, extra, max_parts)
+    if free_cuts:
+        cost, row_ends = _segments(cum, extra, max_parts)
+    else:
+        cost, row_ends, before = math.inf, [m], 0
+        rows = cum.sum(axis=1)
+        for g in range(1, big_g + 1):
+            # the row that holds the last position of each bin ends it
+            last = np.searchsorted(rows, np.ceil(np.arange(1, 2 ** g) * n / 2 ** g))
+            edges = np.unique([0, *last, m])
+            if len(edges) == before == m + 1:
+                break
+            before = len(edges)
+            total, ends = _segments(cum[edges], lambda i, g=g: extra(i, g), max_parts)
+            if total < cost:
+                cost, row_ends = total, [int(edges[e]) for e in ends]
     level = max(0.0, 1.0 - cost / nc) if nc > 0 else 0.0
     if level <= 0.0:
         row_ends = [m]

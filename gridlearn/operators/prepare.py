@@ -35,7 +35,7 @@ POOLED = "\u0000pooled"
 TARGET = "__y"
 
 
-def _spec(p: modl.Partition) -> str:
+def partition_to_json(p: modl.Partition) -> str:
     return json.dumps(asdict(p))
 
 
@@ -52,7 +52,7 @@ def _cells(values: np.ndarray, cls: np.ndarray, n: np.ndarray, j: int):
     return uniq, cells
 
 
-def _search_numeric(classes: list[str], n_inputs: int, max_parts: int):
+def _search_numeric(classes: list[str], n_inputs: int, max_parts: int, free_cuts: bool = False):
     cidx = {c: i for i, c in enumerate(classes)}
     j = len(classes)
 
@@ -74,8 +74,9 @@ def _search_numeric(classes: list[str], n_inputs: int, max_parts: int):
             np.minimum.at(lows, np.searchsorted(values, v[~miss]), lo_all[~miss])
         else:
             values, cells = np.zeros(0), np.zeros((0, j))
-        part = modl.discretize(values, cells, bool(mcells.sum() > 0), mcells, n_inputs, max_parts, lows=lows)
-        return pd.DataFrame({"variable": [var], "spec": [_spec(part)]})
+        part = modl.discretize(values, cells, bool(mcells.sum() > 0), mcells, n_inputs, max_parts, lows=lows,
+                               free_cuts=free_cuts)
+        return pd.DataFrame({"variable": [var], "spec": [partition_to_json(part)]})
 
     return fn
 
@@ -93,7 +94,7 @@ def _search_categorical(classes: list[str], n_inputs: int, max_parts: int):
         part = modl.group([str(x) for x in uniq], cells, n_inputs, max_parts)
         if POOLED in part.groups:
             part.default_part = part.groups.pop(POOLED)
-        return pd.DataFrame({"variable": [var], "spec": [_spec(part)]})
+        return pd.DataFrame({"variable": [var], "spec": [partition_to_json(part)]})
 
     return fn
 
@@ -190,8 +191,10 @@ def categorical_count_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str],
                           n_inputs: int | None = None, max_parts: int = 0,
-                          classes: list[tuple[str, int]] | None = None) -> dict[str, modl.Partition]:
-    """MODL partition of each input against a categorical ``target``.
+                          classes: list[tuple[str, int]] | None = None,
+                          free_cuts: bool = False) -> dict[str, modl.Partition]:
+    """MODL partition of each input against a categorical ``target``. ``free_cuts`` lets
+    intervals end at any value; they fit the rows best but also follow noise.
 
     Returns {column: Partition}; all searches of one kind run in one Spark job.
     """
@@ -205,7 +208,7 @@ def supervised_partitions(df: DataFrame, target: str, numeric: Sequence[str], ca
     if numeric:
         table = numeric_count_table(base, numeric)
         res = table.groupBy("variable").applyInPandas(
-            _search_numeric(names, k, max_parts), "variable string, spec string").collect()
+            _search_numeric(names, k, max_parts, free_cuts), "variable string, spec string").collect()
         out.update({r["variable"]: partition_from_json(r["spec"]) for r in res})
     if categorical:
         table = categorical_count_table(base, categorical)

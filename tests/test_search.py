@@ -122,7 +122,7 @@ def test_levels_are_the_best_of_all_cuts():
         yes = rng.binomial(n, share)
         cells = np.stack([yes, n - yes], axis=1).astype(float)
         best = max(_interval_level(cells, [*cuts, 9], 4) for k in range(9) for cuts in itertools.combinations(range(1, 9), k))
-        assert math.isclose(modl.discretize(np.arange(9.0), cells, False, None, 4).level, best, abs_tol=1e-9)
+        assert math.isclose(modl.discretize(np.arange(9.0), cells, False, None, 4, free_cuts=True).level, best, abs_tol=1e-9)
 
 
 def test_long_tables_are_cut_as_well_as_by_the_dynamic_programme(monkeypatch):
@@ -130,7 +130,13 @@ def test_long_tables_are_cut_as_well_as_by_the_dynamic_programme(monkeypatch):
     share = np.repeat([0.1, 0.6, 0.3, 0.9, 0.2], [310, 40, 250, 7, 293])
     yes = rng.binomial(30, share)
     cells = np.stack([yes, 30 - yes], axis=1).astype(float)
-    fast = modl.discretize(np.arange(900.0), cells, False, None, 4)
+    fast = modl.discretize(np.arange(900.0), cells, False, None, 4, free_cuts=True)
     monkeypatch.setattr(modl, "DP_MAX_BINS", 900)
-    exact = modl.discretize(np.arange(900.0), cells, False, None, 4)
+    exact = modl.discretize(np.arange(900.0), cells, False, None, 4, free_cuts=True)
     assert exact.level > 0.05 and fast.level >= 0.99 * exact.level
+
+
+def test_noise_stays_in_one_part():
+    yes = np.random.default_rng(19).binomial(1, 0.3, 3000)
+    cells = np.stack([yes, 1 - yes], axis=1).astype(float)
+    assert modl.discretize(np.arange(3000.0), cells, False, None, 4).level == 0
