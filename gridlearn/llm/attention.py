@@ -13,8 +13,8 @@ WIDTH = 32
 EMBEDDED = 6000
 #: Next tokens are predicted as one of these classes; the most frequent are alone in theirs.
 ALONE, SHARED = 96, 32
-#: Windows scored at once.
-BATCH = 2048
+#: Windows scored at once; their scores fit in a core's cache.
+BATCH = 128
 
 
 @dataclass
@@ -140,6 +140,17 @@ def _softmax(s: np.ndarray) -> np.ndarray:
     return s / s.sum(-1, keepdims=True)
 
 
+def _log_sum_exp(z: np.ndarray) -> np.ndarray:
+    """Per row; only rows whose sum leaves the range of floats are shifted by their maximum."""
+    with np.errstate(over="ignore", divide="ignore"):
+        out = np.log(np.exp(z) @ np.ones(z.shape[1], np.float32))
+    far = np.flatnonzero(~np.isfinite(out))
+    if len(far):
+        top = z[far].max(1)
+        out[far] = top + np.log(np.exp(z[far] - top[:, None]).sum(1))
+    return out
+
+
 class Scorer:
     """Log probabilities from a model whose projections are applied to the embeddings once."""
 
@@ -167,25 +178,23 @@ class Scorer:
         target[:n] = self.m.group[ids]
         far, seen = _weights(self.m.distance, STEP, 2 * STEP)
         near = np.where(seen, self.m.distance[far], np.float32(-1e9))
-        out = np.empty(blocks * STEP, np.float32)
+        out, ones = np.empty(blocks * STEP, np.float32), np.ones(2 * STEP, np.float32)
         for lo in range(0, blocks, BATCH):
             hi = min(blocks, lo + BATCH)
             own = slot[(lo + 1) * STEP:(hi + 1) * STEP].reshape(-1, STEP)
             both = np.concatenate([slot[lo * STEP:hi * STEP].reshape(-1, STEP), own], 1)
             t = text[(lo + 1) * STEP:(hi + 1) * STEP].reshape(-1, STEP)
-            s = self.q[own] @ self.k[both].transpose(0, 2, 1)
+            s = self.q.take(own, 0) @ self.k.take(both, 0).transpose(0, 2, 1)
             s += near
             t2 = np.concatenate([text[lo * STEP:hi * STEP].reshape(-1, STEP), t], 1)
             mixed = np.flatnonzero(t2[:, 0] != t2[:, -1])
             s[mixed] = np.where(t[mixed][:, :, None] == t2[mixed][:, None, :], s[mixed], np.float32(-1e9))
             np.exp(np.minimum(s, 60, out=s), out=s)
-            h = s @ self.v[both]
-            h /= s.sum(2, keepdims=True)
-            h += self.m.embed[own]
+            h = s @ self.v.take(both, 0)
+            h /= (s @ ones)[:, :, None]
+            h += self.m.embed.take(own, 0)
             z = np.maximum(h, 0, out=h).reshape(-1, WIDTH) @ self.m.out
             z += self.m.bias
             wanted = z[np.arange(len(z)), target[lo * STEP:hi * STEP]]
-            top = z.max(1)
-            z -= top[:, None]
-            out[lo * STEP:hi * STEP] = wanted - top - np.log(np.exp(z, out=z).sum(1))
+            out[lo * STEP:hi * STEP] = wanted - _log_sum_exp(z)
         return out[:n]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ class Subwords:
         self._clear()
 
     def _clear(self) -> None:
-        self.known, self.ids, self.sizes = {int(END): 0}, [[self.end]], [1]
+        # hashes of known words in order; where the ids of each begin in ``ids``, and their number
+        self.known, self.starts, self.sizes = np.array([END]), np.array([0]), np.array([1])
+        self.ids = np.array([self.end])
 
     def starts_word(self) -> np.ndarray:
         out = np.zeros(self.end + 1, bool)
@@ -54,22 +57,23 @@ class Subwords:
         hashes; each one's word is the ``first`` of the chunk."""
         if len(self.known) > 400_000:
             self._clear()
-        hashes = distinct.tolist()
-        new = [i for i, x in enumerate(hashes) if x not in self.known]
-        if new:
+        near = np.minimum(np.searchsorted(self.known, distinct), len(self.known) - 1)
+        new = np.flatnonzero(self.known[near] != distinct)
+        if len(new):
             at = first[new]
             data = chunk.data.tobytes()
             words = [" " + data[s:e].decode("utf-8", "replace") for s, e in zip(chunk.starts[at].tolist(), chunk.ends[at].tolist())]
-            for i, e in zip(new, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                self.known[hashes[i]] = len(self.ids)
-                self.ids.append(e.ids)
-                self.sizes.append(len(e.ids))
-        rows = [self.known[x] for x in hashes]
-        sizes = np.array([self.sizes[r] for r in rows])
-        flat = np.concatenate([self.ids[r] for r in rows]) if rows else np.zeros(0, np.int64)
-        start = np.cumsum(sizes) - sizes
-        n = sizes[which]
-        return flat[np.repeat(start[which], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)].astype(np.int64), n
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            sizes = np.array([len(i) for i in ids])
+            known = np.concatenate([self.known, distinct[new]])
+            order = np.argsort(known)
+            self.known = known[order]
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])[order]
+            self.sizes = np.concatenate([self.sizes, sizes])[order]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())])
+        row = np.searchsorted(self.known, distinct)[which]
+        n = self.sizes[row]
+        return self.ids[np.repeat(self.starts[row] - np.cumsum(n) + n, n) + np.arange(n.sum())], n
 
 
 def _with_ends(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
