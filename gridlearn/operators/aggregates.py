@@ -5,9 +5,9 @@ Every aggregate here is safe when one key holds a large share of the rows:
 * counts, sums, extremes, means and deviations are partial aggregates, combined on the
   map side before the shuffle;
 * distinct counts and modes first reduce the rows to ``(key, value)`` counts;
-* the exact median splits each key's values into sketch-defined buckets and only
-  orders the one or two buckets that hold the middle ranks, so no task ever sorts all
-  values of a hot key.
+* the exact median splits all values into sketch-defined ranges and only orders the one
+  or two ranges that hold a key's middle ranks, so no task ever sorts all values of a hot
+  key.
 """
 
 from __future__ import annotations
@@ -17,7 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.rules import interval_index
+from .ranks import sketch_bounds
+
 MEDIAN_BUCKETS = 128
+#: Tasks that share the rows of one key in a join.
+SPREAD = 16
 SKETCH_ACCURACY = 10000
 
 
@@ -52,55 +57,43 @@ def group_count_distinct(df: DataFrame, keys: Sequence[str], value: str, name: s
     return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def spread_join(many: DataFrame, one: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Inner join of ``many`` with ``one`` row per key, where the rows of a key go to up to
+    ``SPREAD`` tasks by their value of ``by``; ``one`` is repeated that often."""
+    spread = one.withColumn("__task", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return many.withColumn("__task", F.pmod(F.xxhash64(by), F.lit(SPREAD))).join(spread, [*keys, "__task"]).drop("__task")
+
+
 def group_median(df: DataFrame, keys: Sequence[str], x: str, name: str) -> DataFrame:
     """Exact median of the non-null ``x`` per key (average of the middle two when even).
 
-    1. A mergeable quantile sketch per key gives ``MEDIAN_BUCKETS`` value ranges.
-    2. Rows are counted per ``(key, bucket)``; cumulative bucket counts locate the one
-       or two buckets holding ranks ``floor((n+1)/2)`` and ``floor(n/2)+1``.
-    3. Only rows of those buckets, reduced to ``(key, value)`` counts, are ordered.
+    1. A sketch of all values gives ``MEDIAN_BUCKETS`` value ranges with about as many rows
+       each, so no key has more rows than that in one range, however hot it is.
+    2. Rows are counted per ``(key, range, value)``; the cumulative counts of a key's ranges
+       locate the one or two that hold ranks ``floor((n+1)/2)`` and ``floor(n/2)+1``.
+    3. Only the counts of those ranges are ordered.
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(x).alias("__x")).filter(F.col("__x").isNotNull())
-    probs = [i / MEDIAN_BUCKETS for i in range(1, MEDIAN_BUCKETS)]
-    sketch = vals.groupBy(*keys).agg(
-        F.percentile_approx("__x", probs, SKETCH_ACCURACY).alias("__b"),
-        F.count(F.lit(1)).alias("__n"),
-    )
-    bucketed = (
-        vals.join(sketch, keys)
-        .withColumn("__k", F.size(F.filter("__b", lambda t: t < F.col("__x"))))
-        .groupBy(*keys, "__k", "__x")
-        .agg(F.count(F.lit(1)).alias("__w"), F.first("__n").alias("__n"))
-    )
-    per_bucket = bucketed.groupBy(*keys, "__k").agg(
-        F.sum("__w").alias("__bw"), F.first("__n").alias("__n")
-    )
-    wk = Window.partitionBy(*keys).orderBy("__k")
-    located = (
-        per_bucket.withColumn("__hi_cum", F.sum("__bw").over(wk))
-        .withColumn("__lo_cum", F.col("__hi_cum") - F.col("__bw"))
-        .withColumn("__p1", F.floor((F.col("__n") + 1) / 2))
-        .withColumn("__p2", F.floor(F.col("__n") / 2) + 1)
-        .filter(
-            ((F.col("__p1") > F.col("__lo_cum")) & (F.col("__p1") <= F.col("__hi_cum")))
-            | ((F.col("__p2") > F.col("__lo_cum")) & (F.col("__p2") <= F.col("__hi_cum")))
-        )
-        .select(*keys, "__k", "__lo_cum", "__p1", "__p2")
-    )
-    wv = Window.partitionBy(*keys, "__k").orderBy("__x").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = (
-        bucketed.join(located, keys + ["__k"])
-        .withColumn("__end", F.col("__lo_cum") + F.sum("__w").over(wv))
-        .withColumn("__start", F.col("__end") - F.col("__w") + 1)
-    )
-    hit1 = (F.col("__p1") >= F.col("__start")) & (F.col("__p1") <= F.col("__end"))
-    hit2 = (F.col("__p2") >= F.col("__start")) & (F.col("__p2") <= F.col("__end"))
-    return ranked.groupBy(*keys).agg(
-        ((F.max(F.when(hit1, F.col("__x"))) + F.max(F.when(hit2, F.col("__x")))) / 2.0).alias(name)
-    )
+    bounds = sketch_bounds(vals, "__x", MEDIAN_BUCKETS)
+    counted = vals.groupBy(*keys, interval_index("__x", bounds).alias("__k"), "__x").agg(F.count(F.lit(1)).alias("__w"))
+    ranges = counted.groupBy(*keys, "__k").agg(F.sum("__w").alias("__in"))
+    # a key has MEDIAN_BUCKETS rows here at most
+    of_key = Window.partitionBy(*keys)
+    n = F.sum("__in").over(of_key)
+    located = ranges.select(
+        *keys, "__k", (F.sum("__in").over(of_key.orderBy("__k")) - F.col("__in")).alias("__before"), "__in",
+        F.floor((n + 1) / 2).alias("__p1"), (F.floor(n / 2) + 1).alias("__p2"))
+
+    def holds(rank: str, before: Column, rows: str) -> Column:
+        return (F.col(rank) > before) & (F.col(rank) <= before + F.col(rows))
+
+    located = located.filter(holds("__p1", F.col("__before"), "__in") | holds("__p2", F.col("__before"), "__in"))
+    in_order = Window.partitionBy(*keys, "__k").orderBy("__x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.join(located, keys + ["__k"]).withColumn(
+        "__below", F.col("__before") + F.sum("__w").over(in_order) - F.col("__w"))
+    middle = [F.max(F.when(holds(p, F.col("__below"), "__w"), F.col("__x"))) for p in ("__p1", "__p2")]
+    return ranked.groupBy(*keys).agg(((middle[0] + middle[1]) / 2.0).alias(name))
 
 
 def group_approx_median(df: DataFrame, keys: Sequence[str], x: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .aggregates import spread_join
 from .ranks import DEFAULT_BUCKETS
 
 
@@ -88,7 +89,7 @@ def cumulative_by(df: DataFrame, by: list[str], x: str, w: str,
     """
     probs = [i / buckets for i in range(1, buckets)]
     sk = df.groupBy(*by).agg(F.percentile_approx(x, probs, 10000).alias("__sb"))
-    b = df.join(sk, by).withColumn(
+    b = spread_join(df, sk, by, x).withColumn(
         "__bk", F.size(F.filter("__sb", lambda t: t < F.col(x)))).drop("__sb")
     win = Window.partitionBy(*by, "__bk").orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("__in", F.coalesce(F.sum(w).over(win), F.lit(0)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import calendar as cal
 from ..functions.rules import cat
 from ..operators import aggregates as agg
+from ..operators.partition import cumulative_by
 from ..session import read_table
 
 
@@ -337,7 +338,7 @@ def usage_above_account_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     usages = read_table(spark, data_dir, "usages").filter(F.col("duration").isNotNull())
     counts = usages.groupBy("account_id", "duration").agg(F.count(F.lit(1)).alias("n"))
     means = usages.groupBy("account_id").agg(F.avg("duration").alias("mean_duration"))
-    above = counts.join(means, "account_id").groupBy("account_id").agg(
+    above = agg.spread_join(counts, means, ["account_id"], "duration").groupBy("account_id").agg(
         F.sum(F.when(F.col("duration") > F.col("mean_duration"), F.col("n"))).alias("above_count"))
     out = accounts.join(means, "account_id", "left").join(above, "account_id", "left")
     return out.select("account_id", "mean_duration",
@@ -352,6 +353,53 @@ FROM accounts a LEFT JOIN m USING (account_id)
 """
 
 
+# ---------------------------------------------------------------------------
+def account_city_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account against the other accounts of its city: how many they are, their mean
+    income, how many earn more, and their usages.
+
+    Residents are summed up per city and per (city, income), and each account takes itself
+    off, so residents never meet in pairs. A null income is lower than any number. Without
+    an address in a known city an account has no peers.
+    """
+    income = read_table(spark, data_dir, "accounts").select("account_id", F.col("monthly_income").cast("double").alias("income"))
+    home = account_address_city_country(spark, data_dir).select("account_id", "city_id").dropDuplicates(["account_id"])
+    usages = read_table(spark, data_dir, "usages").groupBy("account_id").agg(F.count(F.lit(1)).alias("usages"))
+    known = read_table(spark, data_dir, "cities").select("city_id", F.col("city_id").alias("city")).distinct()
+    people = income.join(home, "account_id", "left").join(usages, "account_id", "left").join(known, "city_id", "left") \
+        .fillna(0, ["usages"])
+    residents = people.filter(F.col("city").isNotNull())
+    cities = residents.groupBy("city").agg(
+        F.count(F.lit(1)).alias("residents"), F.count("income").alias("earners"), F.sum("income").alias("earned"),
+        F.sum("usages").alias("all_usages"))
+    levels = residents.filter(F.col("income").isNotNull()).groupBy("city", "income").agg(F.count(F.lit(1)).alias("n"))
+    upto = cumulative_by(levels, ["city"], "income", "n").select(
+        "city", "income", (F.col("below") + F.col("n")).alias("upto"))
+    out = people.join(cities, "city", "left").join(upto, ["city", "income"], "left")
+    others = F.col("earners") - F.col("income").isNotNull().cast("long")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "account_id", "city_id", F.coalesce(F.col("residents") - 1, zero).alias("peers"),
+        F.when(others > 0, (F.col("earned") - F.coalesce("income", F.lit(0.0))) / others).alias("peer_income"),
+        F.coalesce(F.col("earners") - F.coalesce("upto", zero), zero).alias("richer"),
+        F.coalesce(F.col("all_usages") - F.col("usages"), zero).alias("peer_usages"))
+
+
+ACCOUNT_CITY_PEERS_SQL = """
+WITH home AS (SELECT account_id, city_id FROM addresses QUALIFY row_number() OVER (PARTITION BY account_id
+        ORDER BY street_name NULLS FIRST, street_number NULLS FIRST, city_id NULLS FIRST) = 1),
+u AS (SELECT account_id, count(*) n FROM usages GROUP BY 1),
+p AS (SELECT a.account_id, a.monthly_income income, h.city_id, coalesce(u.n, 0) n,
+        h.city_id IN (SELECT city_id FROM cities) known
+      FROM accounts a LEFT JOIN home h USING (account_id) LEFT JOIN u USING (account_id))
+SELECT p.account_id, any_value(p.city_id) city_id, count(q.account_id) peers, avg(q.income) peer_income,
+  count(*) FILTER (WHERE q.income > p.income OR (p.income IS NULL AND q.income IS NOT NULL)) richer,
+  coalesce(sum(q.n), 0) peer_usages
+FROM p LEFT JOIN p q ON p.city_id = q.city_id AND p.known AND p.account_id <> q.account_id GROUP BY p.account_id
+"""
+
+
+# ---------------------------------------------------------------------------
 def usage_selection_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of two selections of an account's usages and of their union."""
     accounts = _accounts_keys(spark, data_dir)

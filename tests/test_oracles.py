@@ -24,6 +24,7 @@ CASES = [
     (accounts, "usage_subscription_at_key"),
     (accounts, "usage_above_account_mean"),
     (accounts, "usage_selection_union"),
+    (accounts, "account_city_peers"),
     (accounts, "extract_usage_account_keys"),
     (accounts, "usage_calendar_features"),
     (accounts, "profile_target_classes"),
