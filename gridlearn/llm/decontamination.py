@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import read_table
 from .frames import map_batches, n_words
-from .words import PLAIN, chunks, window_hashes, within_text, word_hashes
+from .words import ODD, PLAIN, Chunk, chunks, mix, window_hashes, within_text, word_hashes
 
 #: Words of a seed.
 SEED = 3
@@ -50,16 +50,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return Items(table.column("id").combine_chunks(), words, bounds, seeds[order], item[order], (at - bounds[item])[order])
 
-    def rare(self, texts: np.ndarray) -> Items:
-        """With the rarer half of each item's seeds only, given how many texts hold each."""
-        order = np.lexsort((texts, self.item))
-        n = np.bincount(self.item, minlength=len(self.bounds) - 1)
-        middle = (np.cumsum(n) - n + (n - 1) // 2)[n > 0]
-        limit = np.zeros(len(n), np.int64)
-        limit[n > 0] = texts[order][middle]
-        keep = texts <= limit[self.item]
-        return Items(self.ids, self.words, self.bounds, self.seeds[keep], self.item[keep], self.place[keep])
-
     def bits(self) -> np.ndarray:
         out = np.zeros(1 << 20, bool)
         out[self.seeds & np.uint64(len(out) - 1)] = True
@@ -75,20 +65,33 @@ def _hits(chunk, h: np.ndarray, seeds: np.ndarray, bits: np.ndarray) -> tuple[np
     return at[found], first[found]
 
 
-def _count_texts(items: Items):
-    """In how many texts each distinct seed occurs."""
-    bits = items.bits()
+def _in_text(words: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Hashes of words together with their text's row."""
+    return mix(words + row.astype(np.uint64) * ODD)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(len(items.seeds), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(0), PLAIN):
-                at, seed = _hits(chunk, word_hashes(chunk), items.seeds, bits)
-                once = np.unique(chunk.rows[at] * len(items.seeds) + seed) % len(items.seeds)
-                np.add.at(texts, once, 1)
-        seed = np.flatnonzero(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(texts[seed])], ["seed", "texts"])
-    return run
+
+def _with_enough_words(items: Items, held: np.ndarray, row: np.ndarray, item: np.ndarray, least: float) -> np.ndarray:
+    """Which pairs of a text and an item can score ``least``: a score is at most the number of
+    the item's words that the text holds. ``held``: the texts' words (see ``_in_text``), sorted."""
+    lengths = np.diff(items.bounds)[item]
+    out = np.zeros(len(row), bool)
+    for some in _pieces(lengths, CELLS):
+        n = lengths[some]
+        first = np.cumsum(n) - n
+        words = items.words[np.repeat(items.bounds[item[some]] - first, n) + np.arange(n.sum())]
+        wanted = _in_text(words, np.repeat(row[some], n))
+        found = held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted
+        out[some] = np.add.reduceat(found.astype(np.int64), first) >= least * n
+    return out
+
+
+def _pieces(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive slices whose ``sizes`` add up to ``most`` at most, or that hold one entry."""
+    ends, lo = np.cumsum(sizes), 0
+    while lo < len(sizes):
+        hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + most, side="right")))
+        yield slice(lo, hi)
+        lo = hi
 
 
 def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +117,6 @@ def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _aligned(items: Items, least: float):
     bits = items.bits()
-    lengths = np.diff(items.bounds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,37 +125,48 @@ def _aligned(items: Items, least: float):
                 at, first = _hits(chunk, h, items.seeds, bits)
                 if not len(at):
                     continue
-                # every item with the seed
+                held = np.sort(_in_text(h, chunk.rows))
                 n = np.searchsorted(items.seeds, items.seeds[first], side="right") - first
-                seed = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at, item = np.repeat(at, n), items.item[seed]
-                row, size = chunk.rows[at], lengths[item]
-                start = at - items.place[seed]
-                # hits on nearly the same diagonal are one passage
-                _, one = np.unique(np.stack([row, item, start // np.maximum(size // 4, 1)]), axis=1, return_index=True)
-                row, item, size, start = row[one], item[one], size[one], start[one]
-                slack = size // 2 + 2
-                lo = np.maximum(start - slack, chunk.bounds[row])
-                hi = np.minimum(start + size + slack, chunk.bounds[row + 1])
-                score, last = np.zeros(len(row)), np.zeros(len(row), np.int64)
-                order = np.argsort(size)
-                while len(order):
-                    wide = (hi - lo)[order]
-                    some = order[:max(1, int(np.searchsorted(np.maximum.accumulate(wide) * np.arange(1, len(wide) + 1), CELLS)))]
-                    order = order[len(some):]
-                    a = _rows(items.words, items.bounds[item[some]], items.bounds[item[some] + 1], 0)
-                    b = _rows(h, lo[some], hi[some], 1)
-                    score[some], last[some] = align(a, b)
-                    last[some] += lo[some]
-                keep = np.flatnonzero(score >= least * size)
-                if len(keep):
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(chunk.first + row[keep])), items.ids.take(pa.array(item[keep])),
-                        pa.array(score[keep] / size[keep]), pa.array(last[keep] - chunk.bounds[row[keep]])],
-                        ["doc_id", "item_id", "score", "last_word"])
+                for some in _pieces(n, CELLS):
+                    row, item, score, last = _passages(items, chunk, h, held, at[some], first[some], n[some], least)
+                    if len(row):
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column(0).take(pa.array(chunk.first + row)), items.ids.take(pa.array(item)),
+                            pa.array(score), pa.array(last)], ["doc_id", "item_id", "score", "last_word"])
     return run
 
 
+def _passages(items: Items, chunk: Chunk, h: np.ndarray, held: np.ndarray, at: np.ndarray, first: np.ndarray,
+              n: np.ndarray, least: float):
+    """Text, item, score and last word of the passages around the places ``at`` that reach
+    ``least``. Each place holds a seed that ``n`` items share, from ``first`` on."""
+    seed = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+    at, item = np.repeat(at, n), items.item[seed]
+    row, start = chunk.rows[at], at - items.place[seed]
+    pair, which = np.unique(row * len(items.ids) + item, return_inverse=True)
+    keep = _with_enough_words(items, held, pair // len(items.ids), pair % len(items.ids), least)[which]
+    row, item, start = row[keep], item[keep], start[keep]
+    size = np.diff(items.bounds)[item]
+    # hits on nearly the same diagonal are one passage
+    _, one = np.unique(np.stack([row, item, start // np.maximum(size // 4, 1)]), axis=1, return_index=True)
+    row, item, size, start = row[one], item[one], size[one], start[one]
+    slack = size // 2 + 2
+    lo = np.maximum(start - slack, chunk.bounds[row])
+    hi = np.minimum(start + size + slack, chunk.bounds[row + 1])
+    score, last = np.zeros(len(row)), np.zeros(len(row), np.int64)
+    order = np.argsort(size)
+    while len(order):
+        wide = (hi - lo)[order]
+        some = order[:max(1, int(np.searchsorted(np.maximum.accumulate(wide) * np.arange(1, len(wide) + 1), CELLS)))]
+        order = order[len(some):]
+        a = _rows(items.words, items.bounds[item[some]], items.bounds[item[some] + 1], 0)
+        b = _rows(h, lo[some], hi[some], 1)
+        score[some], last[some] = align(a, b)
+        last[some] += lo[some]
+    keep = np.flatnonzero(score >= least * size)
+    return row[keep], item[keep], score[keep] / size[keep], last[keep] - chunk.bounds[row[keep]]
+
+
 def _rows(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, filler: int) -> np.ndarray:
     width = np.arange(int((hi - lo).max()))
     at = lo[:, None] + width
@@ -165,13 +178,14 @@ def find_leaks(df: DataFrame, items: DataFrame, least: float = 0.5, key: str = "
     """One row (``key``, ``item_key``, ``score``, ``last_word``) per document and item that it holds.
 
     Seeds are sequences of three words, A-Z in lower case and without ASCII punctuation.
-    How many documents hold each is counted over all of them, and the rarer half of an
-    item's seeds joins it to passages. Each is aligned with the item word by word. The
-    score is the alignment's (see ``align``) over the item's length: 1 for a copy, and 0.7
-    with each fifth word replaced. Passages of ``least`` or more are reported, the best one
+    Every seed of an item, frequent or not, joins it to passages, so an edited copy is found
+    by any three words in a row that it kept. Passages of documents that hold enough of the
+    item's words are aligned with it word by word. The score is the alignment's (see
+    ``align``) over the item's length: 1 for a copy, and 0.7 with each fifth word replaced,
+    whether or not other documents hold the item too. Passages of ``least`` or more are reported, the best one
     per pair, with the place of its last word.
 
-    Items are taken in blocks of about BLOCK_WORDS words, each with two passes over the
+    Items are taken in blocks of about BLOCK_WORDS words, each with a pass over the
     documents, so nothing grows with the benchmark or with how often an item leaked.
     Items under three words, and null or empty texts, match nothing. Equal items are all
     reported. Rows that repeat a key are one document.
@@ -187,13 +201,7 @@ def find_leaks(df: DataFrame, items: DataFrame, least: float = 0.5, key: str = "
         some = Items.of(items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow())
         if not len(some.seeds):
             continue
-        counts = map_batches(docs.select("text"), _count_texts(some), "seed long, texts long")
-        counts = counts.groupBy("seed").agg(F.sum("texts").alias("texts")).toArrow().to_pandas()  # a row per seed of the block
-        texts = np.zeros(len(some.seeds), np.int64)
-        texts[counts["seed"]] = counts["texts"]
-        # equal seeds are counted at the first of them
-        texts = texts[np.searchsorted(some.seeds, some.seeds)]
-        found = found.unionByName(map_batches(docs, _aligned(some.rare(texts), least), schema))
+        found = found.unionByName(map_batches(docs, _aligned(some, least), schema))
     best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "last_word")).alias("b"))
     return best.select(F.col("doc_id").alias(key), F.col("item_id").alias(item_key), "b.score", "b.last_word")
 

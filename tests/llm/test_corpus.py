@@ -141,6 +141,22 @@ def test_alignment_and_leaks(spark, docs, texts):
     assert got == {(j, 1) for j in same[3]} | {(j, 5) for j in same[4]}
 
 
+@pytest.mark.parametrize("copies", [0, 1, 5])
+def test_edited_items_are_found_beside_exact_copies(spark, copies):
+    # made-up items and documents; each fifth word of an item is replaced
+    rng = np.random.default_rng(4)
+    items = [(i, " ".join(f"w{k}" for k in rng.integers(0, 3000, 20 + i))) for i in range(30)]
+    docs = []
+    for i, item in items:
+        edited = [f"new{k}" if k % 5 == 4 else w for k, w in enumerate(item.split())]
+        docs += [(100 * i, "before it " + " ".join(edited) + " after it")]
+        docs += [(100 * i + k, f"some words {item} and more") for k in range(1, copies + 1)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(d, d // 100) for d, _ in docs}
+    assert all(r["score"] == 1 if r["doc_id"] % 100 else 0.65 < r["score"] < 0.8 for r in found)
+
+
 def test_resampling_prefers_the_target(spark):
     rows = [(i, ("good fine words here " if i % 2 else "bad poor noise there ") * 10) for i in range(400)] + [(400, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
