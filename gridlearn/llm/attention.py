@@ -15,6 +15,8 @@ EMBEDDED = 6000
 ALONE, SHARED = 96, 32
 #: Windows scored at once; their scores fit in a core's cache.
 BATCH = 128
+#: Windows of a training step.
+WINDOWS = 128
 
 
 @dataclass
@@ -43,21 +45,34 @@ def _weights(distance: np.ndarray, queries: int, keys: int) -> tuple[np.ndarray,
     return np.clip(far, 0, len(distance) - 1), far >= 0
 
 
-def train(streams: np.ndarray, starts_word: np.ndarray, end: int, steps: int = 500, seed: int = 5) -> Model:
-    """Fit a model to a stream of ids in which each document is followed by ``end``.
+def most_frequent(counts: np.ndarray) -> np.ndarray:
+    """The ids whose shares of a document tell languages and kinds of text apart."""
+    return np.argsort(-counts, kind="stable")[:ALONE // 4]
+
+
+def company(streams: np.ndarray, frequent: np.ndarray, end: int, ids: int) -> np.ndarray:
+    """For each id, the shares that the ``frequent`` ids have in the documents that hold it,
+    summed over its occurrences. ``streams`` has documents that each close with ``end``."""
+    document = np.cumsum(streams == end)
+    document = document - (streams == end)
+    length = np.maximum(1, np.bincount(document))
+    shares = [np.bincount(document[streams == f], minlength=len(length)) / length for f in frequent]
+    return np.stack([np.bincount(streams, s[document], ids) for s in shares], 1)
 
-    Adam on random windows of 2 * STEP ids, each position predicting the next id's class.
-    """
+
+def untrained(counts: np.ndarray, company: np.ndarray, starts_word: np.ndarray, end: int, seed: int = 5) -> Model:
+    """A model with random weights, and the classes of ids from their ``counts`` and
+    ``company``: ids of one language or kind of text are alike in this."""
     rng = np.random.default_rng(seed)
     ids = len(starts_word)
-    counts = np.bincount(streams, minlength=ids)
     order = np.argsort(-counts, kind="stable")
     slot = np.full(ids, EMBEDDED - 1)
     slot[order[:EMBEDDED - 1]] = np.arange(min(ids, EMBEDDED - 1))
     slot[end] = min(slot[end], EMBEDDED - 2)
     group = np.zeros(ids, np.int64)
     group[order[:ALONE]] = np.arange(ALONE)
-    company = _company(streams, order[:ALONE // 4], end, ids)
+    company = company / np.maximum(1, counts)[:, None]
+    company = company / (company.std(0) + 1e-9)
     for side in (0, 1):
         rest = order[ALONE:][starts_word[order[ALONE:]] == bool(side)]
         group[rest] = ALONE + side * (SHARED // 2) + _clusters(company[rest], counts[rest] + 0.01, SHARED // 2, rng)
@@ -67,32 +82,52 @@ def train(streams: np.ndarray, starts_word: np.ndarray, end: int, steps: int = 5
     def normal(*shape, scale):
         return (rng.standard_normal(shape) * scale).astype(np.float32)
 
-    m = Model(slot, group, inside, normal(EMBEDDED, WIDTH, scale=0.3), *(normal(WIDTH, WIDTH, scale=0.2) for _ in range(3)),
-              np.zeros(2 * STEP, np.float32), normal(WIDTH, ALONE + SHARED, scale=0.2),
-              np.log(np.bincount(group, smoothed, ALONE + SHARED) / smoothed.sum() + 1e-9).astype(np.float32))
-    moments = {n: (np.zeros_like(getattr(m, n)), np.zeros_like(getattr(m, n))) for n in _TRAINED}
-    length = 2 * STEP
-    for step in range(1, steps + 1):
-        at = rng.integers(0, max(1, len(streams) - length), 128)[:, None] + np.arange(length + 1)
-        window = streams[np.minimum(at, len(streams) - 1)]
-        rate = 0.01 * min(1.0, step / 20) * (1 - step / (steps + 1)) ** 0.5
-        for name, g in _gradients(m, window[:, :-1], group[window[:, 1:]]).items():
-            a, b = moments[name]
+    return Model(slot, group, inside, normal(EMBEDDED, WIDTH, scale=0.3), *(normal(WIDTH, WIDTH, scale=0.2) for _ in range(3)),
+                 np.zeros(2 * STEP, np.float32), normal(WIDTH, ALONE + SHARED, scale=0.2),
+                 np.log(np.bincount(group, smoothed, ALONE + SHARED) / smoothed.sum() + 1e-9).astype(np.float32))
+
+
+class Training:
+    """Adam on windows of 2 * STEP ids, each position predicting the next id's class."""
+
+    def __init__(self, model: Model):
+        self.m, self.steps = model, 0
+        self.moments = {n: (np.zeros_like(getattr(model, n)), np.zeros_like(getattr(model, n))) for n in _TRAINED}
+
+    def __call__(self, streams: np.ndarray, at: np.ndarray, left: float) -> None:
+        """A step on the windows of ``streams`` that begin ``at``; ``left``: share of the training to come."""
+        self.steps += 1
+        window = streams[np.minimum(at[:, None] + np.arange(2 * STEP + 1), len(streams) - 1)]
+        rate = 0.01 * min(1.0, self.steps / 20) * left ** 0.5
+        for name, g in _gradients(self.m, window[:, :-1], self.m.group[window[:, 1:]]).items():
+            a, b = self.moments[name]
             a += 0.1 * (g - a)
             b += 0.01 * (g * g - b)
-            getattr(m, name)[...] -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)
+            getattr(self.m, name)[...] -= rate * (a / (1 - 0.9**self.steps)) / (np.sqrt(b / (1 - 0.99**self.steps)) + 1e-6)
+
+
+def train(streams: np.ndarray, starts_word: np.ndarray, end: int, steps: int = 500, seed: int = 5) -> Model:
+    """Fit a model to random windows of a stream of ids in which each document is followed by ``end``."""
+    rng = np.random.default_rng(seed)
+    counts = np.bincount(streams, minlength=len(starts_word))
+    m = untrained(counts, company(streams, most_frequent(counts), end, len(counts)), starts_word, end, seed)
+    step = Training(m)
+    for i in range(1, steps + 1):
+        step(streams, rng.integers(0, max(1, len(streams) - 2 * STEP), WINDOWS), 1 - i / (steps + 1))
     return m
 
 
-def _company(streams: np.ndarray, frequent: np.ndarray, end: int, ids: int) -> np.ndarray:
-    """For each id, how often frequent ids occur in the documents that hold it: ids of one
-    language or kind of text are alike in this."""
-    document = np.cumsum(streams == end)
-    length = np.bincount(document)
-    n = np.maximum(1, np.bincount(streams, minlength=ids))
-    shares = [np.bincount(document[streams == f], minlength=len(length)) / np.maximum(1, length) for f in frequent]
-    out = np.stack([np.bincount(streams, s[document], ids) / n for s in shares], 1)
-    return out / (out.std(0) + 1e-9)
+def weight_rows(m: Model) -> np.ndarray:
+    """All trained weights as rows of WIDTH values, those of the embeddings first."""
+    return np.concatenate([getattr(m, n).reshape(-1, WIDTH) for n in _TRAINED])
+
+
+def set_weight_rows(m: Model, rows: np.ndarray) -> None:
+    at = 0
+    for n in _TRAINED:
+        w = getattr(m, n)
+        w[...] = rows[at:at + w.size // WIDTH].reshape(w.shape)
+        at += w.size // WIDTH
 
 
 def _clusters(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:

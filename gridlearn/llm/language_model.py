@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from .attention import Model, Scorer, train
+from .attention import (STEP, WIDTH, WINDOWS, Model, Scorer, Training, company, most_frequent, set_weight_rows, untrained,
+                        weight_rows)
 from .frames import map_batches, saved
 from .words import LOWER, Chunk, chunks, word_hashes
 
 #: Words whose counts every task holds; the counts of others are joined.
 COMMON = 1 << 20
-#: Texts that teach the attention model at most, about, and the longest among them.
-SAMPLE, SAMPLE_CHARS = 3000, 50_000
+#: Subword ids that one task learns from, about; the weights of all tasks are averaged ROUNDS times.
+TASK_IDS, ROUNDS = 4_000_000, 4
+#: Ids that a task holds at once. Corpora with fewer are read repeatedly, to about this number.
+HELD_IDS = 2_000_000
 #: Weight of known words in the mixture with words spelled by subwords.
 WORD_SHARE = 0.97
 #: The end of a text among the words' hashes.
@@ -88,18 +91,19 @@ def _distinct(chunk: Chunk, h: np.ndarray, texts: np.ndarray):
     return distinct, np.minimum(first - texts[first], max(0, len(chunk.starts) - 1)), which
 
 
-def _count_words(tokenizer: str):
-    """Counts of the words' hashes, each with the word's first subword."""
+def _read_texts(tokenizer: str):
+    """Rows of two kinds: the subword ids of each text, and counts of the words' hashes, each
+    with the word's first subword."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = Subwords(tokenizer)
+        subwords, names = Subwords(tokenizer), ["word", "head", "n", "ids"]
         kept: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def merged() -> pa.RecordBatch:
             h, heads, n = (np.concatenate(k) for k in zip(*kept))
             distinct, first, which = np.unique(h, return_index=True, return_inverse=True)
             kept[:] = [(distinct, heads[first], np.bincount(which, n).astype(np.int64))]
-            return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *map(pa.array, kept[0][1:])],
-                                              ["word", "head", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *map(pa.array, kept[0][1:]),
+                                               pa.nulls(len(distinct), pa.list_(pa.int32()))], names)
 
         for batch in batches:
             for chunk in chunks(batch.column(0), LOWER):
@@ -107,6 +111,11 @@ def _count_words(tokenizer: str):
                 distinct, first, which = _distinct(chunk, h, texts)
                 ids, n = subwords.of(chunk, distinct, first, np.arange(len(distinct)))
                 kept.append((distinct, ids[np.cumsum(n) - n], np.bincount(which)))
+                ids, n = subwords.of(chunk, distinct, first, which)
+                offsets = np.concatenate([[0], np.cumsum(np.bincount(texts, n, len(chunk.counts)))]).astype(np.int32)
+                none = pa.nulls(len(chunk.counts), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [none, none, none, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))], names)
                 if len(kept) == 16:
                     counted = merged()
                     if len(counted) > 1_000_000:
@@ -117,6 +126,95 @@ def _count_words(tokenizer: str):
     return run
 
 
+def _streams(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The ids of whole texts one after another, about ``size`` at a time."""
+    held, n = [], 0
+    for batch in batches:
+        lists = batch.column(0)
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))
+        ids, lo = lists.flatten().to_numpy(zero_copy_only=False), 0
+        while lo < len(ids):
+            hi = int(ends[min(np.searchsorted(ends, lo + size - n), len(ends) - 1)])
+            held.append(ids[lo:hi].astype(np.int64))
+            n, lo = n + hi - lo, hi
+            if n >= size:
+                yield np.concatenate(held)
+                held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _sums(texts: DataFrame, function, rows: int, width: int) -> np.ndarray:
+    """Sum over all tasks of the matrix that ``function`` makes of a task's batches."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = function(batches)
+        at = np.flatnonzero(found.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(found[at, i]) for i in range(width))], names)
+
+    names = ["at", *(f"v{i}" for i in range(width))]
+    sums = map_batches(texts, run, "at long, " + ", ".join(f"{n} double" for n in names[1:]))
+    sums = sums.groupBy("at").agg(*[F.sum(n).alias(n) for n in names[1:]]).toArrow()  # a row per row of the matrix
+    out = np.zeros((rows, width))
+    if len(sums):
+        out[sums.column(0).to_numpy()] = np.stack([c.to_numpy() for c in sums.columns[1:]], 1)
+    return out
+
+
+def _learned(model: Model, expected: float, passes: int, done: float, share: float):
+    """A task's weights after learning from all its texts, times the ids that each row of
+    weights has seen, and these numbers. ``expected``: ids of a task, about; ``done`` and
+    ``share``: how much of the training lies before this round and in it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        rng, step, read = np.random.default_rng(5), Training(model), 0
+        seen = np.zeros(len(model.embed))
+        for ids in _streams(batches, HELD_IDS):
+            seen += np.bincount(model.slot[ids], minlength=len(seen))
+            for _ in range(passes):
+                at = rng.permutation(np.arange(rng.integers(0, 2 * STEP) - 2 * STEP + 1, len(ids) - 1, 2 * STEP).clip(0))
+                for lo in range(0, len(at), WINDOWS):
+                    left = 1 - done - share * min(1.0, (read + lo * 2 * STEP) / (expected * passes))
+                    step(ids, at[lo:lo + WINDOWS], max(left, 0.002))
+                read += len(ids)
+        rows = weight_rows(model)
+        weight = np.full((len(rows), 1), seen.sum())
+        weight[:len(seen), 0] = seen
+        return np.concatenate([rows * weight, weight], 1)
+    return run
+
+
+def learn_model(texts: DataFrame, starts_word: np.ndarray, end: int) -> Model:
+    """An attention model learned from all ``texts`` (``ids``, each closing with ``end``).
+
+    Classes of subwords come from counts over all texts. Each round takes another part of
+    the texts: every task goes on from the same weights, and the new weights are averaged by
+    how many ids each task has seen. An embedding is averaged over the ids that use it.
+    """
+    size = len(starts_word)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.bincount(ids, minlength=size) for ids in _streams(batches, HELD_IDS)), np.zeros(size))[:, None]
+
+    counts = _sums(texts, counted, size, 1)[:, 0]
+    total = max(1.0, counts.sum())
+    tasks = max(1, int(total // TASK_IDS))
+    frequent = most_frequent(counts)
+
+    def accompanied(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((company(ids, frequent, end, size) for ids in _streams(batches, HELD_IDS)), np.zeros((size, len(frequent))))
+
+    texts = texts.coalesce(tasks)
+    model = untrained(counts, _sums(texts, accompanied, size, len(frequent)), starts_word, end)
+    rounds, passes = (ROUNDS if tasks > 1 else 1), max(1, round(HELD_IDS / total))
+    for i in range(rounds):
+        part = texts.filter(F.pmod(F.xxhash64("ids"), F.lit(rounds)) == i)
+        rows = weight_rows(model)
+        sums = _sums(part, _learned(model, total / tasks / rounds, passes, i / rounds, 1 / rounds), len(rows), WIDTH + 1)
+        some = sums[:, WIDTH] > 0
+        rows[some] = sums[some, :WIDTH] / sums[some, WIDTH:]
+        set_weight_rows(model, rows)
+    return model
+
+
 def _score(tokenizer: str, model: Model, words: np.ndarray, counts: np.ndarray, mass: np.ndarray, scale: float):
     """Per text: tokens, known tokens, and both log10 probabilities over the common words;
     the others are listed with what is needed once their counts are joined: the log10
@@ -161,7 +259,7 @@ def score_texts(df: DataFrame, held_out: Column, tokenizer_file: str, key: str =
     counted. ``base_score`` is the log10 probability under these counts, half an occurrence
     being added to each word and to one unknown word. ``score`` comes from a causal
     self-attention model of subword ids (see ``attention``), whose weights are learned from
-    about SAMPLE training texts. From the context it predicts the class of a word's first
+    all training texts (see ``learn_model``). From the context it predicts the class of a word's first
     subword. With weight WORD_SHARE, the word is then drawn from the training words of that
     class by their counts; otherwise the model goes on to spell it, so it may be any word.
 
@@ -172,8 +270,9 @@ def score_texts(df: DataFrame, held_out: Column, tokenizer_file: str, key: str =
         tokenizer = f.read()
     docs = df.select(F.col(key).alias("k"), F.col(text).alias("text"), held_out.alias("held_out"))
     learned = docs.filter(~F.col("held_out"))
-    counts = map_batches(learned.select("text"), _count_words(tokenizer), "word long, head long, n long")
-    counts = saved(counts.groupBy("word").agg(F.first("head").alias("head"), F.sum("n").alias("n")), "word-counts")
+    read = saved(map_batches(learned.select("text"), _read_texts(tokenizer), "word long, head long, n long, ids array<int>"),
+                 "text-subwords")
+    counts = saved(read.filter("ids is null").groupBy("word").agg(F.first("head").alias("head"), F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scale = total + 0.5 * (distinct + 1)
     # the lowest power of two that at most COMMON words reach
@@ -188,14 +287,7 @@ def score_texts(df: DataFrame, held_out: Column, tokenizer_file: str, key: str =
     order = np.argsort(words)
 
     subwords = Subwords(tokenizer)
-    n = learned.count()
-    sample = learned.filter((F.length("text") <= SAMPLE_CHARS)
-                            & (F.pmod(F.xxhash64("k", "text"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE / max(1, n))))
-    stream = [np.array([subwords.end])]
-    for chunk in chunks(sample.select("text").toArrow().column(0), LOWER):
-        h, texts = _with_ends(chunk)
-        stream.append(subwords.of(chunk, *_distinct(chunk, h, texts))[0])
-    model = train(np.concatenate(stream), subwords.starts_word(), subwords.end)
+    model = learn_model(read.filter("ids is not null").select("ids"), subwords.starts_word(), subwords.end)
     heads = counts.groupBy("head").agg(F.sum("n").alias("n")).toArrow().to_pandas()  # a row per subword at most
     mass = np.bincount(model.group[heads["head"].to_numpy(np.int64)], heads["n"], len(model.bias)) + 1e-9
 

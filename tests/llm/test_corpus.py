@@ -214,3 +214,27 @@ def test_language_model_base_scores(spark, docs, texts):
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.5) / scale) for w in t))
         assert (r["n_tokens"], r["n_known"]) == (len(t), sum(counts[w] > 0 for w in t))
         assert r["score"] < 0 and math.isfinite(r["score"])
+
+
+def test_language_model_learns_from_long_texts(spark):
+    """A long text teaches as much as the same text in pieces."""
+    import os
+
+    from gridlearn.llm.language_model import score_texts
+
+    # made-up prose in which each word allows only a few others after it
+    rng = np.random.default_rng(6)
+    vocabulary = ["".join(rng.choice(list("aeiounrst"), rng.integers(2, 7))) for _ in range(60)]
+    at, prose = 0, []
+    for step in rng.integers(1, 4, 16_000):
+        at = (at + step) % len(vocabulary)
+        prose.append(vocabulary[at])
+    held_out, rest = " ".join(prose[:1000]), prose[1000:]
+    scores = []
+    for size in (len(rest), 500):
+        rows = [(0, held_out)] + [(k + 1, " ".join(rest[k:k + size])) for k in range(0, len(rest), size)]
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        scores.append(score_texts(df, F.col("doc_id") == 0, tokenizer).filter("held_out").first())
+    assert scores[0]["score"] == pytest.approx(scores[1]["score"], rel=0.05)
+    assert scores[0]["score"] > 0.8 * scores[0]["base_score"]
