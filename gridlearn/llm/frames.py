@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir, persist_table, ship_package
@@ -28,6 +29,29 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered(df: DataFrame, name: str = "row") -> tuple[DataFrame, str]:
+    """``df`` with a unique row number that is the same each time it is computed, and the name
+    of its column.
+
+    Rows that come straight from files are numbered by file and place, so they need not be
+    copied, and consecutive rows of a file have consecutive numbers. Other tables are saved
+    first.
+    """
+    try:
+        place = df.metadataColumn("_metadata")
+        df.select(place["row_index"])
+    except AnalysisException:
+        df = saved(df, "numbered-rows")
+        place = df.metadataColumn("_metadata")
+    row, path, number = (free_name(df, n) for n in (name, "_path", "_number"))
+    files = df.select(place["file_path"].alias(path)).distinct()
+    files = saved(files.select(path, F.row_number().over(Window.orderBy(path)).alias(number)), "numbered-files")
+    rows = df.withColumns({path: place["file_path"], row: place["row_index"]})
+    # one row per file
+    rows = rows.join(F.broadcast(files), path)
+    return rows.select(*df.columns, (F.shiftleft(F.col(number).cast("long"), 40) + F.col(row)).alias(row)), row
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package available to the workers."""

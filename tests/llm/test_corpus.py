@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlearn.llm import attention, near_duplicates as joins, quality_rules
+from gridlearn.llm import attention, near_duplicates as joins, quality_rules, sharding
 from gridlearn.llm.decontamination import align, find_leaks
+from gridlearn.llm.frames import numbered
 from gridlearn.llm.importance import kth_largest, resample
 from gridlearn.llm.mixing import cycled_weights, mix_sources, source_targets
 from gridlearn.llm.near_duplicates import near_duplicates
@@ -238,3 +239,27 @@ def test_language_model_learns_from_long_texts(spark):
         scores.append(score_texts(df, F.col("doc_id") == 0, tokenizer).filter("held_out").first())
     assert scores[0]["score"] == pytest.approx(scores[1]["score"], rel=0.05)
     assert scores[0]["score"] > 0.8 * scores[0]["base_score"]
+
+
+def test_row_numbers_are_the_same_at_each_reading(spark, docs, tmp_path):
+    docs.withColumn("row", F.lit("clash")).repartition(4).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    rows, row = numbered(stored)
+    assert row == "row_" and rows.columns == [*stored.columns, row]
+    first = {r[row]: r["doc_id"] for r in rows.select(row, "doc_id").collect()}
+    assert len(first) == docs.count()
+    assert first == {r[row]: r["doc_id"] for r in rows.filter("length(text) >= 0 or text is null").collect()}
+
+
+def test_shards_of_filtered_files(spark, docs, tmp_path, monkeypatch):
+    """Rows left out of the stored files leave no gaps in the slots, however rows are summed."""
+    monkeypatch.setattr(sharding, "PART_BITS", 3)
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    some = spark.read.parquet(str(tmp_path / "docs")).filter("doc_id % 3 > 0")
+    for stored in (some, spark.read.parquet(str(tmp_path / "docs"))):
+        rows = contiguous_shards(stored, 9, F.length("text")).toPandas()
+        assert len(rows) == stored.count()
+        for _, shard in rows.groupby("shard"):
+            assert sorted(shard["slot"]) == list(range(len(shard)))
+        sizes = rows.groupby("shard")["size"].sum()
+        assert len(sizes) == 9 and sizes.max() - sizes.min() <= 2 * rows["size"].max()
