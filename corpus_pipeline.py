@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlearn.llm.decontamination import find_leaks
-from gridlearn.llm.frames import free_name, n_words, saved
+from gridlearn.llm.frames import free_name, n_words, numbered, saved
 from gridlearn.llm.mixing import cycled_weights, mix_sources
 from gridlearn.llm.near_duplicates import near_duplicates
 from gridlearn.llm.quality_rules import judge_quality, text_statistics
@@ -19,37 +19,41 @@ SHARDS = 40
 MAX_EPOCHS = 3.0
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a row number, which stays unique where ids repeat or are null."""
-    row = free_name(docs, "row")
-    return saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the base limits and the rules learned from the quality labels."""
-    stats = saved(text_statistics(docs), "document-statistics")
-    return judge_quality(stats, read_table(spark, data_dir, "labels")).filter("kept").select(*docs.columns)
+    """Documents that pass the base limits and the rules learned from the quality labels.
+
+    Null, empty and short texts go; repeated rows are judged alike.
+    """
+    rows, row = numbered(docs)
+    texts = rows.select(F.col(row).alias("row"), "doc_id", "text")
+    stats = saved(text_statistics(texts).drop("text"), "document-statistics")
+    bad = judge_quality(stats, read_table(spark, data_dir, "labels")).filter(~F.col("kept")).select(F.col("row").alias(row))
+    return rows.join(bad, row, "left_anti").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    rows, row = _numbered(docs)
-    kept = near_duplicates(rows, key=row).filter("kept").select(row)
-    return rows.join(kept, row, "left_semi").select(*docs.columns)
+    """The first document of each group of near duplicates, in the order in which they are stored.
+
+    Of repeated rows one stays. Texts without words are no duplicates of each other and stay.
+    """
+    rows, row = numbered(docs)
+    copies = near_duplicates(rows, key=row).filter(~F.col("kept")).select(row)
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    rows, row = _numbered(docs)
+    """Documents that hold no benchmark item; null and empty texts hold none."""
+    rows, row = numbered(docs)
     leaks = find_leaks(rows, read_table(spark, data_dir, "benchmark"), key=row).select(row).distinct()
     return rows.join(leaks, row, "left_anti").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it; a null source is one of its own."""
     mixed = mix_sources(docs, n_words(F.col("text")), cycled_weights(docs), MAX_EPOCHS, seed=17)
+    time = free_name(docs, "_time")
     times = F.explode(F.sequence(F.lit(1), F.col("repetitions")))
-    return mixed.filter("repetitions > 0").select(*docs.columns, times.alias("_time")).drop("_time")
+    return mixed.filter("repetitions > 0").select(*docs.columns, times.alias(time)).drop(time)
 
 
 def shard_by_size(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
