@@ -39,17 +39,19 @@ GREEDY_MAX_VALUES = 300
 
 
 def _interval_costs(cum: np.ndarray, b: int, j: int, lf_jm1: float) -> np.ndarray:
-    """Cost of intervals (a, b] for all a < b from cumulative counts ``cum`` (B+1 x J)."""
-    cells = cum[b][None, :] - cum[:b]
-    n = cells.sum(axis=1)
-    return (log_factorial(n + j - 1) - log_factorial(n) - lf_jm1) + log_factorial(n) - log_factorial(cells).sum(axis=1)
+    """Cost of intervals (a, b] for all a < b from cumulative counts ``cum`` (B+1 x J, or
+    B+1 x K x J where another axis cuts each interval into K cells)."""
+    cells = cum[b][None] - cum[:b]
+    n = cells.sum(axis=-1)
+    costs = log_factorial(n + j - 1) - lf_jm1 - log_factorial(cells).sum(axis=-1)
+    return costs.reshape(b, -1).sum(axis=1)
 
 
 def _dp_partition(cum: np.ndarray, extra_cost, max_parts: int):
     """Optimal segmentation of B bins into I <= max_parts contiguous intervals, minimizing
     sum of interval costs + extra_cost(I). Returns (total, list of end indices)."""
     bins = cum.shape[0] - 1
-    j = cum.shape[1]
+    j = cum.shape[-1]
     lf_jm1 = float(log_factorial(j - 1))
     imax = min(max_parts, bins)
     dp = np.full((imax + 1, bins + 1), np.inf)
@@ -173,17 +175,19 @@ def _greedy_contiguous(cells: np.ndarray, extra_cost):
 
 def _greedy_any(cells: np.ndarray, extra_cost):
     """Bottom-up merges of any two parts, cheapest first; the merge-cost matrix is kept
-    and only the merged part's row is recomputed (vectorized), O(V^2) per merge."""
-    m, j = cells.shape
+    and only the merged part's row is recomputed (vectorized), O(V^2) per merge. Another
+    axis may cut each part into cells (V x K x J)."""
+    m, j = len(cells), cells.shape[-1]
     lf_jm1 = math.lgamma(j)
 
     def costs(c: np.ndarray) -> np.ndarray:
         n = c.sum(axis=-1)
-        return log_factorial(n + j - 1) - lf_jm1 - log_factorial(c).sum(axis=-1)
+        own = log_factorial(n + j - 1) - lf_jm1 - log_factorial(c).sum(axis=-1)
+        return own if cells.ndim == 2 else own.sum(axis=-1)
 
     counts = cells.astype(float).copy()
     own = costs(counts)
-    merged = counts[:, None, :] + counts[None, :, :]
+    merged = counts[:, None] + counts[None]
     delta = costs(merged) - own[:, None] - own[None, :]
     delta[np.tril_indices(m)] = np.inf
     alive = np.ones(m, dtype=bool)
@@ -198,13 +202,13 @@ def _greedy_any(cells: np.ndarray, extra_cost):
         if not np.isfinite(d):
             break
         counts[a] += counts[b]
-        own[a] = costs(counts[a][None, :])[0]
+        own[a] = costs(counts[a][None])[0]
         alive[b] = False
         members[a] = members[a] + members[b]
         members[b] = []
         delta[b, :] = np.inf
         delta[:, b] = np.inf
-        row = costs(counts[a][None, :] + counts) - own[a] - own
+        row = costs(counts[a][None] + counts) - own[a] - own
         row[~alive] = np.inf
         row[a] = np.inf
         delta[a, :] = np.where(np.arange(m) > a, row, np.inf)

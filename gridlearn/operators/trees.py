@@ -54,25 +54,41 @@ class Forest:
         return sorted({n.tree for n in self.nodes})
 
     def node_column(self, tree: int) -> Column:
-        """Leaf path of each row in ``tree``, as a native expression."""
-        cur: Column = F.lit("1")
-        by_depth: dict[int, list[Node]] = {}
-        for n in self.nodes:
-            if n.tree == tree and n.children:
-                by_depth.setdefault(n.depth, []).append(n)
-        for d in sorted(by_depth):
-            nxt = cur
-            for n in by_depth[d]:
-                p = partition_from_json(n.spec)
-                nxt = F.when(cur == F.lit(n.node), F.concat(F.lit(n.node + "."), part_column(n.variable, p).cast(
-                    "string"))).otherwise(nxt)
-            cur = nxt
-        return cur
+        """Leaf path of each row in ``tree``: nested conditions as deep as the tree, each node
+        written once."""
+        nodes = {n.node: n for n in self.nodes if n.tree == tree and n.children}
+
+        def below(path: str) -> Column:
+            if path not in nodes:
+                return F.lit(path)
+            n = nodes[path]
+            first = part_column(n.variable, partition_from_json(n.spec)) == 1
+            return F.when(first, below(n.children[0])).otherwise(below(n.children[1]))
+
+        return below("1")
+
+    def inputs(self, tree: int) -> list[str]:
+        """The columns that ``tree`` splits on, in binary order."""
+        return sorted({n.variable for n in self.nodes if n.tree == tree and n.children})
+
+    def prepared(self, df: DataFrame) -> DataFrame:
+        """``df`` with the columns that the trees split on as they were seen in growth."""
+        def prep(c: str) -> Column:
+            if c in self.binned:
+                return fine_value(F.col(c).cast("double"))
+            return F.col(c).cast("double") if c in self.numeric else cat(c)
+
+        return df.withColumns({c: prep(c) for t in self.trees() for c in self.inputs(t)})
 
     def to_json(self) -> str:
         return json.dumps({"classes": self.classes, "numeric": self.numeric, "binned": self.binned,
                            "nodes": [asdict(n) for n in self.nodes]})
 
+    @staticmethod
+    def from_json(text: str) -> Forest:
+        d = json.loads(text)
+        return Forest(d["classes"], d["numeric"], [Node(**n) for n in d["nodes"]], d["binned"])
+
 
 def tree_inputs(inputs: list[str], tree: int) -> list[str]:
     if tree == 1:
@@ -103,8 +119,9 @@ def _search(classes: list[str], numeric: set[str], n_inputs: dict[int, int]):
 
 
 def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str], classes: list[str],
-         work_dir: str, n_trees: int = 10, max_depth: int = 4) -> Forest:
-    """Grow up to ``n_trees`` trees of at most ``max_depth`` levels on ``df``."""
+         work_dir: str, n_trees: int = 10) -> Forest:
+    """Grow up to ``n_trees`` trees on ``df`` until no split lowers the description cost. Each
+    level of all trees takes one pass over the rows."""
     inputs = list(numeric) + list(categorical)
     base = df.withColumn(TARGET, cat(target)).filter(F.col(TARGET).isin(classes))
     base, binned = fine_binned(base.select(TARGET, *[F.col(c).cast("double").alias(c) for c in numeric],
@@ -114,23 +131,16 @@ def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
     per_tree = {t: tree_inputs(inputs, t) for t in range(1, n_trees + 1)}
     forest = Forest(classes, list(numeric), [], binned)
     frontier = {t: ["1"] for t in per_tree}
-    for depth in range(max_depth):
-        active = {t: nodes for t, nodes in frontier.items() if nodes}
-        if not active:
-            break
-        node_cols = {t: forest.node_column(t) for t in active}
-        longs = []
-        for t in active:
-            vars_ = per_tree[t]
-            nc = node_cols[t]
-            sel = base.select(F.col(TARGET).alias("y"), nc.alias("node"),
-                              *[F.col(v).cast("string").alias(v) for v in vars_]).filter(
-                F.col("node").isin(active[t]))
-            longs.append(sel.unpivot(["y", "node"], vars_, "variable", "value").withColumn("tree", F.lit(t)))
-        long_ = longs[0]
-        for x in longs[1:]:
-            long_ = long_.unionByName(x)
-        table = long_.groupBy("tree", "node", "variable", "value", "y").agg(F.count(F.lit(1)).alias("n"))
+    depth = 0
+    while any(frontier.values()):
+        active = [t for t, nodes in frontier.items() if nodes]
+        at = base.select("*", *[F.when(forest.node_column(t).isin(frontier[t]), forest.node_column(t)).alias(f"__n{t}")
+                                for t in active])
+        items = F.explode(F.array(*[
+            F.struct(F.lit(t).alias("tree"), F.col(f"__n{t}").alias("node"), F.lit(v).alias("variable"),
+                     F.col(v).cast("string").alias("value")) for t in active for v in per_tree[t]]))
+        table = at.select(F.col(TARGET).alias("y"), items.alias("i")).filter("i.node is not null").groupBy(
+            "i.tree", "i.node", "i.variable", "i.value", "y").agg(F.count(F.lit(1)).alias("n"))
         res = table.groupBy("tree", "node", "variable").applyInPandas(
             _search(classes, set(numeric), {t: len(v) for t, v in per_tree.items()}),
             "tree int, node string, variable string, spec string, counts string").collect()
@@ -152,19 +162,7 @@ def grow(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
                 new_frontier[t] += n.children
             forest.nodes.append(n)
         frontier = new_frontier
-    # nodes at the depth limit are leaves: only their class counts are needed
-    last = [t for t, nodes in frontier.items() if nodes]
-    if last:
-        parts = [base.select(F.lit(t).alias("tree"), forest.node_column(t).alias("node"), F.col(TARGET).alias("y"))
-                 .filter(F.col("node").isin(frontier[t])) for t in last]
-        u = parts[0]
-        for x in parts[1:]:
-            u = u.unionByName(x)
-        got: dict[tuple[int, str], list[int]] = {}
-        for r in u.groupBy("tree", "node", "y").count().collect():  # classes per frontier node
-            got.setdefault((r["tree"], r["node"]), [0] * len(classes))[classes.index(r["y"])] += int(r["count"])
-        for (t, node), counts in sorted(got.items()):
-            forest.nodes.append(Node(t, node, node.rsplit(".", 1)[0], max_depth, counts))
+        depth += 1
     # keep trees with at least one split, renumbered 1..T in growth order
     kept = [t for t in sorted(per_tree) if any(n.tree == t and n.children for n in forest.nodes)]
     renum = {t: i + 1 for i, t in enumerate(kept)}
@@ -178,12 +176,7 @@ def _neg(s: str):
 
 def leaves(forest: Forest, df: DataFrame, key: str) -> DataFrame:
     """(key, tree, leaf) for every row and tree."""
-    def prep(c: str) -> Column:
-        if c in forest.binned:
-            return fine_value(F.col(c).cast("double")).alias(c)
-        return F.col(c).cast("double").alias(c) if c in forest.numeric else cat(c).alias(c)
-
-    prepared = df.select(key, *[prep(c) for c in sorted({n.variable for n in forest.nodes if n.variable})])
+    prepared = forest.prepared(df)
     items = [F.struct(F.lit(t).alias("tree"), F.concat(F.lit("L"), forest.node_column(t)).alias("leaf"))
              for t in forest.trees()]
     if not items:
