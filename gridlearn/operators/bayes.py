@@ -275,9 +275,10 @@ def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, it
 
     w = np.full(k, 0.5) if w0 is None else np.clip(np.asarray(w0, dtype=float), 0.0, 1.0)
     loss, grad, hess = evaluate(w)
-    mu = 1e-3
+    mu, damping = 1e-3, 0.0
     for _ in range(iters):
-        hh = hess + mu * (np.eye(k) if full else 1.0) * (np.abs(np.diag(hess)).max() if full else np.abs(hess).max())
+        steepest = np.abs(np.diag(hess)).max() if full else np.abs(hess).max()
+        hh = hess + (mu * steepest + damping) * (np.eye(k) if full else 1.0)
         d = _project_qp(grad, hh, w, full)
         if np.abs(d).max() < 1e-5:
             break
@@ -289,8 +290,11 @@ def fit_weights(encoded: DataFrame, model: Classifier, penalties: np.ndarray, it
                 break
             w, loss, grad, hess = w_new, l2, g2, h2
             mu = max(mu / 4, 1e-6)
+            damping /= 8
         else:
             mu *= 8
+            # where the classes are told apart perfectly, the loss is flat here and steep beyond
+            damping = max(8 * damping, np.abs(grad).max())
     w[w < 1e-3] = 0.0
     return w
 

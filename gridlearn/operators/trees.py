@@ -71,6 +71,18 @@ class Forest:
         """The columns that ``tree`` splits on, in binary order."""
         return sorted({n.variable for n in self.nodes if n.tree == tree and n.children})
 
+    def joining(self) -> Forest:
+        """The trees that split on several columns, each of its kind once, under their own numbers."""
+        seen = set()
+        kept = []
+        for t in self.trees():
+            parts = {n.node: (n.variable, partition_from_json(n.spec)) for n in self.nodes if n.tree == t and n.children}
+            splits = str(sorted((node, v, p.missing_part, p.bounds, sorted(p.groups.items())) for node, (v, p) in parts.items()))
+            if len(self.inputs(t)) > 1 and splits not in seen:
+                seen.add(splits)
+                kept += [n for n in self.nodes if n.tree == t]
+        return Forest(self.classes, self.numeric, kept, self.binned)
+
     def prepared(self, df: DataFrame) -> DataFrame:
         """``df`` with the columns that the trees split on as they were seen in growth."""
         def prep(c: str) -> Column:

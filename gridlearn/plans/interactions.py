@@ -1,8 +1,4 @@
-"""Classifiers that see interactions: pairs of columns and trees are inputs beside the columns.
-
-The example label is one that no single column of ``lineitem`` predicts well: exactly one of
-two conditions on quantity and discount holds.
-"""
+"""Classifiers that see interactions: pairs of columns and trees are inputs beside the columns, for labels that no single column predicts well."""
 
 from __future__ import annotations
 
@@ -11,21 +7,15 @@ import math
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bayes
 from ..operators.evaluate import classification_metrics
 from ..operators.pair_grids import PairGrid, pair_grids
 from ..operators.prepare import class_counts, supervised_partitions
-from ..operators.sampling import in_sample
 from ..operators.trees import Forest, grow
-from ..session import new_work_dir, persist_table, read_table
-
-NUMERICAL = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
-CATEGORICAL = ["l_returnflag", "l_linestatus"]
-LABEL = "one_condition"
-
+from ..session import new_work_dir, persist_table
 
 @dataclass
 class Interactions:
@@ -64,14 +54,15 @@ def fit_with_interactions(df: DataFrame, target: str, numeric: list[str], catego
     """Train a selective naive Bayes on the columns, all their pairs and up to ``n_trees`` trees,
     and save it, with what its inputs are derived from, under ``work_dir``/model.
 
-    Rows without a target are left out. Pairs and trees without information are no inputs.
+    Rows without a target are left out. Pairs and trees without information, trees over a
+    single column and trees that repeat another one are no inputs.
     """
     spark = df.sparkSession
     rows = persist_table(df.filter(F.col(target).isNotNull()).select(target, *numeric, *categorical),
                          os.path.join(work_dir, "rows"))
     classes = class_counts(rows, target)
     grids = [g for g in pair_grids(rows, target, numeric, categorical) if g.cells.level > 0]
-    forest = grow(rows, target, numeric, categorical, [c for c, _ in classes], work_dir, n_trees)
+    forest = grow(rows, target, numeric, categorical, [c for c, _ in classes], work_dir, n_trees).joining()
     interactions = Interactions(grids, forest)
     wide = interactions.add_to(rows)
     trees = [interactions.tree_name(t) for t in forest.trees()]
@@ -89,35 +80,28 @@ def score_with_interactions(df: DataFrame, path: str) -> DataFrame:
     return bayes.Classifier.load(path, spark).score(Interactions.load(path, spark).add_to(df))
 
 
-def labelled_lineitems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """lineitem with 'yes' where exactly one of quantity > 25 and discount > 0.05 holds."""
-    many, cheap = (F.coalesce(F.col(c) > limit, F.lit(False)) for c, limit in (("l_quantity", 25), ("l_discount", 0.05)))
-    return read_table(spark, data_dir, "lineitem").withColumn(LABEL, F.when(many != cheap, "yes").otherwise("no"))
-
-
-def train_interaction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_interactions(df: DataFrame, target: str, numeric: list[str], categorical: list[str],
+                            held_out: Column) -> DataFrame:
     """The selected variables of a classifier with pairs and trees as inputs.
 
-    A quarter of the orders is held out; the saved model is read back to score it, and the
-    evaluation is written beside the model.
+    Rows for which ``held_out`` is true are kept apart; the saved model is read back to score
+    them, and the evaluation is written beside the model.
     """
-    df = labelled_lineitems(spark, data_dir)
+    spark = df.sparkSession
     work = new_work_dir(spark, "interaction-model")
-    held_out = in_sample("l_orderkey", 25.0, 1)
-    fit_with_interactions(df.filter(~held_out), LABEL, NUMERICAL, CATEGORICAL, work)
+    fit_with_interactions(df.filter(~held_out), target, numeric, categorical, work)
     path = os.path.join(work, "model")
-    model = bayes.Classifier.load(path, spark)
     evaluate_held_out(df.filter(held_out), path).write.parquet(os.path.join(work, "evaluation"))
     derived = Interactions.load(path, spark).inputs()
     rows = [(v.name, *derived.get(v.name, ("column", [v.column])), float(v.level), float(v.weight), math.sqrt(v.level * v.weight))
-            for v in model.variables]
+            for v in bayes.Classifier.load(path, spark).variables]
     return spark.createDataFrame(
         rows, "variable string, kind string, inputs array<string>, level double, weight double, importance double")
 
 
 def evaluate_held_out(df: DataFrame, path: str) -> DataFrame:
     """Accuracy, AUC and compression of the saved classifier on ``df``, in one row."""
-    classes = bayes.Classifier.load(path, df.sparkSession).classes
-    figures = classification_metrics(score_with_interactions(df, path), LABEL, "predicted", classes,
-                                     {c: f"prob_{c}" for c in classes})
+    model = bayes.Classifier.load(path, df.sparkSession)
+    figures = classification_metrics(score_with_interactions(df, path), model.target, "predicted", model.classes,
+                                     {c: f"prob_{c}" for c in model.classes})
     return df.sparkSession.createDataFrame([tuple(float(v) for v in figures.values())], [*figures])

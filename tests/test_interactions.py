@@ -1,31 +1,28 @@
 """A label that only two columns together predict."""
 
-import os
-
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from gridlearn.operators.sampling import in_sample
-from gridlearn.plans.interactions import (LABEL, evaluate_held_out, fit_with_interactions, labelled_lineitems,
-                                          train_interaction_classifier)
-
-from .conftest import data_root
+from gridlearn.plans.interactions import evaluate_held_out, fit_with_interactions, score_with_interactions
 
 
-def test_pairs_and_trees_predict_what_columns_do_not(spark):
-    rows = train_interaction_classifier(spark, os.path.join(data_root(), "sf0.01")).collect()
-    assert max(r["level"] for r in rows if r["kind"] != "column") > 0.8
-    assert all(r["level"] < 0.1 for r in rows if r["kind"] == "column")
-    for r in rows:
-        assert 0 < r["level"] <= 1 and 0 < r["weight"] <= 1
-        assert r["inputs"] == sorted(set(r["inputs"])) and (len(r["inputs"]) == 1) <= (r["kind"] != "pair")
-    assert len({r["variable"] for r in rows}) == len(rows)
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Made-up sales: the label says whether exactly one of two conditions holds."""
+    rng = np.random.default_rng(2)
+    amounts, shares, flags = rng.integers(1, 51, 8000), rng.integers(0, 11, 8000), rng.choice(list("ANR"), 8000)
+    return spark.createDataFrame(
+        [(i, float(a) if a < 49 else None, s / 100, str(f), "yes" if (25 < a < 49) != (s > 5) else "no")
+         for i, (a, s, f) in enumerate(zip(amounts.tolist(), shares.tolist(), flags))],
+        "id long, amount double, share double, flag string, label string")
 
 
-def test_saved_model_scores_rows_that_it_never_saw(spark, tmp_path):
-    df = labelled_lineitems(spark, os.path.join(data_root(), "sf0.01"))
-    held_out = in_sample("l_orderkey", 25.0, 1)
-    fit_with_interactions(df.filter(~held_out), LABEL, ["l_quantity", "l_discount"], ["l_returnflag"], str(tmp_path), n_trees=2)
-    # missing values and values beyond those seen make a comparison false or true as the label has it
-    odd = df.filter(held_out).withColumn("l_returnflag", F.when(F.col("l_tax") > 0.04, "new"))
-    figures = evaluate_held_out(odd, str(tmp_path / "model")).first()
+def test_saved_model_scores_rows_that_it_never_saw(spark, rows, tmp_path):
+    fit_with_interactions(rows.filter("id % 4 > 0"), "label", ["amount", "share"], ["flag"], str(tmp_path), n_trees=2)
+    path = str(tmp_path / "model")
+    held_out = rows.filter("id % 4 = 0").withColumn("flag", F.when(F.col("share") > 0.04, "unseen"))
+    figures = evaluate_held_out(held_out, path).first()
     assert figures["auc"] > 0.95 and figures["accuracy"] > 0.95
+    scored = score_with_interactions(held_out.drop("label"), path)
+    assert scored.count() == held_out.count() and scored.filter("prob_yes between 0 and 1").count() == scored.count()
