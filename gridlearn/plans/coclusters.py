@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import cat
 from ..operators import cocluster as cc
+from ..operators.joint_grids import fit_joint_grid
 from ..operators.partition import equal_frequency_bounds
+from ..operators.prepare import part_column
+from ..operators.unpivot import categorical_long
 from ..session import new_work_dir, read_table
 from .census import CATEGORICAL, NUMERICAL, TARGET
 
@@ -214,3 +217,46 @@ def cocluster_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.groupBy(F.col("r").alias("account_id")).agg(
         *[F.sum(F.when(F.col("cluster") == i, F.col("n")).otherwise(0.0)).alias(f"frequency_{n}")
           for i, n in enumerate(names)])
+
+
+PROFILE_NUMERICAL = ["age", "education_num"]
+PROFILE_CATEGORICAL = ["marital_status", "education"]
+
+
+def cocluster_census_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical profiles of people: intervals of age and years of education, and groups of
+    marital status and education, whose grid describes their joint distribution best.
+
+    The cells that hold rows and the cluster hierarchy of each column are written beside it.
+    """
+    return grid_profiles(read_table(spark, data_dir, "census"), PROFILE_NUMERICAL, PROFILE_CATEGORICAL,
+                         new_work_dir(spark, "census-profiles"))
+
+
+def grid_profiles(df: DataFrame, numeric: list[str], categorical: list[str], work_dir: str) -> DataFrame:
+    """Clusters of each column in the grid of all, with their bounds or values, and rows.
+
+    ``work_dir`` receives the tables ``cells`` (cluster of each column, rows) and ``hierarchy``
+    (merges of clusters, with the level of the grid that they leave)."""
+    spark, columns = df.sparkSession, [*numeric, *categorical]
+    grid = fit_joint_grid(df, numeric, categorical, os.path.join(work_dir, "counts"))
+    named = ", ".join(f"`{c}` int" for c in columns)
+    spark.createDataFrame(grid.cells, f"{named}, rows long").write.parquet(os.path.join(work_dir, "cells"))
+    spark.createDataFrame(grid.merges, "variable string, cluster int, other int, parent int, level double").write.parquet(
+        os.path.join(work_dir, "hierarchy"))
+    clusters = []
+    for c in columns:
+        part = grid.partitions[c]
+        edges = [None, *part.bounds, None]
+        bounds = [(None, None)] * part.missing_part + list(zip(edges, edges[1:]))
+        for i, rows in enumerate(grid.rows[c]):
+            lower, upper = bounds[i] if c in numeric else (None, None)
+            clusters.append((c, i + 1, lower, upper, rows, grid.level))
+    found = spark.createDataFrame(clusters, "variable string, cluster int, lower double, upper double, rows long, level double")
+    if not categorical:
+        return found.select("variable", "cluster", "lower", "upper", F.lit(None).cast("array<string>").alias("values"), "rows", "level")
+    cluster = F.coalesce(*[F.when(F.col("variable") == c, part_column(F.col("value"), grid.partitions[c])) for c in categorical])
+    values = categorical_long(df, categorical).distinct().groupBy("variable", cluster.cast("int").alias("cluster")).agg(
+        F.array_sort(F.collect_list("value")).alias("values"))
+    return found.join(values, ["variable", "cluster"], "left").select(
+        "variable", "cluster", "lower", "upper", "values", "rows", "level")
