@@ -79,6 +79,10 @@ class Coclustering:
     col_path: str
     merges: dict[str, list[tuple[int, int, int, float, int]]] = field(default_factory=dict)
 
+    def turned(self) -> Coclustering:
+        """The same coclustering with rows and columns exchanged."""
+        return Coclustering(self.cols, self.rows, self.cells.T, self.col_path, self.row_path, self.merges)
+
     # ----------------------------------------------------------------- costs
     def cost(self, cells: np.ndarray, sizes_r: list[int], sizes_c: list[int]) -> float:
         n = float(cells.sum())

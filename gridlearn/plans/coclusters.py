@@ -176,18 +176,29 @@ def _distances(spark, data_dir):
     return model, cc.value_distances(model, cells)
 
 
-def cocluster_extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts of each account cluster with their usage frequency and typicality in
-    [0, 1]: 1 for the member closest to its cluster, 0 for the farthest."""
-    model, dist = _distances(spark, data_dir)
-    ra = spark.read.parquet(model.row_path)
-    own = ra.join(dist.withColumnRenamed("cluster", "c2"), "value").filter(F.col("c2") == F.col("cluster"))
+def _members(model: cc.Coclustering, cells: DataFrame) -> DataFrame:
+    """(cluster, value, frequency, typicality) of the row values of ``model``; typicality is 1 for
+    the member closest to its cluster and 0 for the farthest."""
+    dist = cc.value_distances(model, cells).withColumnRenamed("cluster", "c2")
+    own = cells.sparkSession.read.parquet(model.row_path).join(dist, "value").filter(F.col("c2") == F.col("cluster"))
     ext = own.groupBy("cluster").agg(F.min("distance").alias("lo"), F.max("distance").alias("hi"))
     typ = F.when(F.col("hi") > F.col("lo"), 1.0 - (F.col("distance") - F.col("lo")) / (F.col("hi") - F.col("lo"))) \
         .otherwise(F.lit(1.0))
-    return own.join(ext, "cluster").select(
-        F.concat(F.lit("A"), (F.col("cluster") + 1).cast("string")).alias("cluster"),
-        F.col("value").alias("account_id"), F.col("frequency"), typ.alias("typicality"))
+    name = F.concat(F.lit(_prefix(model.rows.name)), (F.col("cluster") + 1).cast("string"))
+    return own.join(ext, "cluster").select(name.alias("cluster"), "value", "frequency", typ.alias("typicality"))
+
+
+def cocluster_extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts of each account cluster with their usage frequency and typicality."""
+    return _members(*fitted(spark, data_dir, "usages")).withColumnRenamed("value", "account_id")
+
+
+def cocluster_product_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products of each product cluster with their usage frequency and typicality."""
+    model, cells = fitted(spark, data_dir, "usages")
+    turned = cells.select(F.col("c").alias("r"), F.col("r").alias("c"), "n")
+    return _members(model.turned(), turned).select(
+        "cluster", F.col("value").alias("product_id"), F.col("frequency").cast("long").alias("frequency"), "typicality")
 
 
 def assign_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridlearn.operators import cocluster as cc
+from gridlearn.plans.coclusters import cocluster_product_members
 
 
 def test_planted_blocks_are_recovered(spark, tmp_path):
@@ -36,3 +37,15 @@ def test_distances_place_values_in_their_cluster(spark, tmp_path):
         .select("value", F.col("b.cluster").alias("nearest"))
     own = spark.read.parquet(model.row_path).join(best, "value")
     assert own.filter(F.col("nearest") != F.col("cluster")).count() == 0
+
+
+def test_halves_of_products_are_its_members(spark, tmp_path):
+    # made-up usages: each half of the accounts uses its own half of the products, ten times each
+    rows = [(f"C{a:02d}", f"P{p}") for a in range(24) for p in range(8) if a % 2 == p % 2 for _ in range(10)]
+    spark.createDataFrame(rows, "account_id string, product_id string").write.parquet(str(tmp_path / "usages.parquet"))
+    got = cocluster_product_members(spark, str(tmp_path)).collect()
+    halves = {}
+    for r in got:
+        halves.setdefault(r["cluster"], set()).add(r["product_id"])
+        assert (r["frequency"], r["typicality"]) == (120, 1.0)
+    assert sorted(map(sorted, halves.values())) == [["P0", "P2", "P4", "P6"], ["P1", "P3", "P5", "P7"]]
