@@ -89,8 +89,11 @@ class Classifier:
         return out
 
     def probability_columns(self, parts: dict[str, Column] | None = None) -> list[Column]:
-        parts = parts or self.part_columns()
-        ls = self.log_scores(parts)
+        return self.normalized(self.log_scores(parts or self.part_columns()))
+
+    def normalized(self, ls: list[Column]) -> list[Column]:
+        """Class probabilities from log scores; with many classes, let these be columns of a table,
+        since each is used many times."""
         jn = len(self.classes)
         d = 0.5 / (jn * (self.n + 1.0))
         mx = F.greatest(*ls) if jn > 1 else ls[0]
