@@ -36,6 +36,9 @@ from ..functions.costs import (
 #: Rows that the dynamic programme takes; longer tables are searched coarsely, then refined.
 DP_MAX_BINS = 400
 GREEDY_MAX_VALUES = 300
+#: Free cuts: numbers of parts searched one by one, and prices of a part that give the larger ones.
+COUNTED_PARTS = 32
+PART_PRICES = np.linspace(0.1, 3.0, 30)
 
 
 def _interval_costs(cum: np.ndarray, b: int, j: int, lf_jm1: float) -> np.ndarray:
@@ -258,6 +261,45 @@ def _segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
     return min(found)
 
 
+def _free_segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
+    """As ``_segments``, near the optimum at any size: one pass finds the best runs for each number
+    up to COUNTED_PARTS, and for each price of a part. The latter are optimal for their own number
+    of runs; numbers between them are reached by merges."""
+    bins = cum.shape[0] - 1
+    cap = max_parts or bins
+    if bins <= DP_MAX_BINS or cap <= 2:
+        return _segments(cum, extra_cost, max_parts)
+    j = cum.shape[-1]
+    lf_jm1 = float(log_factorial(j - 1))
+    counted = min(cap, COUNTED_PARTS)
+    # least cost up to each row of what comes before the next run: k runs, or any number at a price each
+    before = np.full((counted + len(PART_PRICES), bins + 1), np.inf)
+    before[0, 0], before[counted:, 0] = 0.0, PART_PRICES
+    start = np.zeros(before.shape, dtype=np.int64)
+    each = np.arange(len(before))
+    for b in range(1, bins + 1):
+        totals = before[:, :b] + _interval_costs(cum, b, j, lf_jm1)
+        start[:, b] = np.argmin(totals, axis=1)
+        least = totals[each, start[:, b]]
+        before[1:counted, b] = least[:counted - 1]
+        before[counted:, b] = least[counted:] + PART_PRICES
+    found = []
+    for row in range(len(before)):
+        ends, b, k = [], bins, row
+        while b > 0 and k >= 0:
+            ends.append(b)
+            b = int(start[k, b])
+            k -= row < counted
+        ends.reverse()
+        runs = np.diff(cum[[0, *ends]], axis=0)
+        if row < counted:
+            found.append((float(_part_costs(runs).sum()) + extra_cost(len(ends)), ends))
+        else:
+            total, groups = _greedy_contiguous(runs, lambda i: extra_cost(i) if i <= cap else math.inf)
+            found.append((total, [ends[g[-1]] for g in groups]))
+    return min(found)
+
+
 @dataclass
 class Partition:
     kind: str
@@ -307,7 +349,7 @@ def discretize(values: np.ndarray, cells: np.ndarray, has_missing: bool, missing
                 + (i - 1) * math.log(p - 1) - math.lgamma(i))
 
     if free_cuts:
-        cost, row_ends = _segments(cum, extra, max_parts)
+        cost, row_ends = _free_segments(cum, extra, max_parts)
     else:
         cost, row_ends, before = math.inf, [m], 0
         rows = cum.sum(axis=1)
