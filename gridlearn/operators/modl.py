@@ -264,7 +264,7 @@ def _segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
 def _free_segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
     """As ``_segments``, near the optimum at any size: one pass finds the best runs for each number
     up to COUNTED_PARTS, and for each price of a part. The latter are optimal for their own number
-    of runs; numbers between them are reached by merges."""
+    of runs; numbers between them are reached by merges, and by the optimum over all their cuts."""
     bins = cum.shape[0] - 1
     cap = max_parts or bins
     if bins <= DP_MAX_BINS or cap <= 2:
@@ -283,8 +283,8 @@ def _free_segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
         least = totals[each, start[:, b]]
         before[1:counted, b] = least[:counted - 1]
         before[counted:, b] = least[counted:] + PART_PRICES
-    found = []
-    for row in range(len(before)):
+    found, edges = [], {0, bins}
+    for row in [*range(counted), *reversed(range(counted, len(before)))]:  # from few runs to many
         ends, b, k = [], bins, row
         while b > 0 and k >= 0:
             ends.append(b)
@@ -297,7 +297,11 @@ def _free_segments(cum: np.ndarray, extra_cost, max_parts: int = 0):
         else:
             total, groups = _greedy_contiguous(runs, lambda i: extra_cost(i) if i <= cap else math.inf)
             found.append((total, [ends[g[-1]] for g in groups]))
-    return min(found)
+            if len(edges.union(ends)) <= DP_MAX_BINS + 1:
+                edges.update(ends)
+    shared = np.array(sorted(edges))
+    total, ends = _dp_partition(cum[shared], extra_cost, cap)
+    return min(*found, (total, [int(shared[e]) for e in ends]))
 
 
 @dataclass
