@@ -116,14 +116,23 @@ def age_model(spark: SparkSession, data_dir: str):
     return model, TargetParts(**d)
 
 
-def _part_probs(model: bayes.Classifier, tp: TargetParts) -> list[Column]:
-    """Probability of each target part 1..J (0 for a part the model never saw)."""
-    probs = dict(zip(model.classes, model.probability_columns()))
-    return [probs.get(str(j), F.lit(0.0)) for j in range(1, len(tp.mean) + 1)]
-
-
-def predictive_columns(model: bayes.Classifier, tp: TargetParts, y: Column) -> dict[str, Column]:
-    ps = _part_probs(model, tp)
+def _with_part_probabilities(rows: DataFrame, model: bayes.Classifier, tp: TargetParts,
+                             *kept: str | Column) -> tuple[DataFrame, list[Column]]:
+    """The ``kept`` columns of ``rows``, and the probability of each target part 1..J (0 for a
+    part the model never saw). Parts of the inputs, scores and probabilities are columns one
+    after another: written into each other, they would repeat every partition thousands of times.
+    """
+    places = rows.select(*kept, *[p.alias(f"__part_{i}") for i, p in enumerate(model.part_columns().values())])
+    names = places.columns[:len(kept)]
+    scores = model.log_scores({v.name: F.col(f"__part_{i}") for i, v in enumerate(model.variables)})
+    scored = places.select(*names, *[s.alias(f"__score_{j}") for j, s in enumerate(scores)])
+    shares = model.normalized([F.col(f"__score_{j}") for j in range(len(scores))])
+    out = scored.select(*names, *[p.alias(f"__p_{c}") for c, p in zip(model.classes, shares)])
+    return out, [F.col(f"__p_{j}") if str(j) in model.classes else F.lit(0.0) for j in range(1, len(tp.mean) + 1)]
+
+
+def predictive_columns(ps: list[Column], tp: TargetParts, y: Column) -> dict[str, Column]:
+    """Columns of the predictive distribution from the probabilities ``ps`` of the target parts."""
     mean = sum((p * F.lit(m) for p, m in zip(ps, tp.mean)), F.lit(0.0))
     second = sum((p * F.lit(v + m * m) for p, v, m in zip(ps, tp.var, tp.mean)), F.lit(0.0))
     edges = tp.edges
@@ -155,10 +164,10 @@ def predictive_columns(model: bayes.Classifier, tp: TargetParts, y: Column) -> d
 def train_age_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, RMSE, MAE and mean negative log predictive density on train and test."""
     model, tp = age_model(spark, data_dir)
-    rows = _census_rows(spark, data_dir)
-    cols = predictive_columns(model, tp, F.col(AGE))
-    scored = rows.select(F.when(in_sample("record_id", 25.0, 1), F.lit("test")).otherwise(F.lit("train")).alias("split"),
-                         F.col(AGE).alias("y"), cols["mean"].alias("m"), cols["density"].alias("d"))
+    split = F.when(in_sample("record_id", 25.0, 1), F.lit("test")).otherwise(F.lit("train"))
+    rows, ps = _with_part_probabilities(_census_rows(spark, data_dir), model, tp, split.alias("split"), AGE)
+    cols = predictive_columns(ps, tp, F.col(AGE))
+    scored = rows.select("split", F.col(AGE).alias("y"), cols["mean"].alias("m"), cols["density"].alias("d"))
     e = F.col("m") - F.col("y")
     return scored.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
@@ -168,8 +177,9 @@ def train_age_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictive mean, standard deviation and density at the true age per census row."""
     model, tp = age_model(spark, data_dir)
-    cols = predictive_columns(model, tp, F.col(AGE))
-    return _census_rows(spark, data_dir).select(
+    rows, ps = _with_part_probabilities(_census_rows(spark, data_dir), model, tp, "record_id", AGE)
+    cols = predictive_columns(ps, tp, F.col(AGE))
+    return rows.select(
         "record_id", cols["mean"].alias("mean"), cols["stddev"].alias("stddev"), cols["density"].alias("density"))
 
 
@@ -177,8 +187,9 @@ def predict_age_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-based predictive distribution per census row: mean and deviation of the
     normalized rank, cumulative probability and rank density at the true age."""
     model, tp = age_model(spark, data_dir)
-    cols = predictive_columns(model, tp, F.col(AGE))
-    return _census_rows(spark, data_dir).select(
+    rows, ps = _with_part_probabilities(_census_rows(spark, data_dir), model, tp, "record_id", AGE)
+    cols = predictive_columns(ps, tp, F.col(AGE))
+    return rows.select(
         "record_id", cols["rank_mean"].alias("rank_mean"), cols["rank_stddev"].alias("rank_stddev"),
         cols["cumulative"].alias("cumulative_probability"), cols["rank_density"].alias("rank_density"))
 

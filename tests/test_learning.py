@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridlearn.operators.prepare import class_counts, supervised_partitions
@@ -23,6 +24,12 @@ def test_regressor_beats_the_deviation_of_test_ages(spark):
     assert dist.filter((F.col("density") <= 0) | (F.col("stddev") < 0)).count() == 0
 
 
+@pytest.mark.parametrize("job", [census_regression.predict_age_distribution])
+def test_plans_of_age_predictions_write_each_partition_once(spark, job):
+    plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert len(plan.toString()) < 200_000
+
+
 def test_tree_leaves_are_informative_and_consistent(spark):
     d = os.path.join(data_root(), "sf0.01")
     leaves = census_models.tree_features(spark, d).cache()
