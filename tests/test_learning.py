@@ -24,7 +24,8 @@ def test_regressor_beats_the_deviation_of_test_ages(spark):
     assert dist.filter((F.col("density") <= 0) | (F.col("stddev") < 0)).count() == 0
 
 
-@pytest.mark.parametrize("job", [census_regression.predict_age_distribution, census_regression.train_age_regressor])
+@pytest.mark.parametrize("job", [census_regression.predict_age_distribution, census_regression.train_age_regressor,
+                                 census_regression.predict_age_rank])
 def test_plans_of_age_predictions_write_each_partition_once(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan()
     assert len(plan.toString()) < 200_000
