@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from ..operators import evaluate as ev
 from ..operators.learning import fit_classifier
 from ..operators.prepare import class_counts, sparse_partitions
 from ..operators.sampling import in_sample
-from ..session import new_work_dir, persist_table, read_table
+from ..session import new_work_dir, persist_table, read_table, ship_package
 from ..sources.sparse import parsed_entries, well_formed
 
 WORD_SPLIT = "[ \t\r\n]+"
@@ -38,13 +41,41 @@ def letter_tokens(title: Column) -> Column:
                        lambda t: F.lower(F.translate(t, "\u03a3\u0130", "\u03c3i")))
 
 
-def byte_ngrams(title: Column, n: int) -> Column:
-    """Byte n-grams of the UTF-8 text, each written as hexadecimal."""
-    hx = F.hex(F.encode(F.coalesce(title, F.lit("")), "UTF-8"))
-    k = F.length(hx) / 2 - n
-    return F.when(k >= 0, F.transform(F.sequence(F.lit(0), k.cast("int")),
-                                      lambda i: F.substring(hx, i * 2 + 1, 2 * n))).otherwise(
-        F.array().cast("array<string>"))
+def _byte_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and code of each byte 1- to 3-gram of UTF-8 texts; a code is the length, then the bytes."""
+    values = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(values.buffers()[1], np.int64)[values.offset:values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]].astype(np.int64)
+    lengths = np.diff(offsets)
+    rows = np.repeat(np.arange(len(values)), lengths)
+    left = np.repeat(offsets[1:] - offsets[0], lengths) - np.arange(len(data))
+    found, code = [], np.zeros(len(data), np.int64)
+    for n in (1, 2, 3):
+        code = (code[:len(data) - n + 1] << 8) + data[n - 1:]
+        whole = left[:len(code)] >= n
+        found.append((rows[:len(code)][whole], (n << 24) + code[whole]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _ngram_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if len(batch):
+            codes, n = np.unique(_byte_ngrams(batch.column(0))[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+
+
+def _ngram_counts(chosen: np.ndarray):
+    """Per row of (key, text), the count of each n-gram whose code is among the sorted ``chosen``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch) and len(chosen):
+                rows, codes = _byte_ngrams(batch.column(1))
+                place = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
+                among = chosen[place] == codes
+                cells, n = np.unique(rows[among] * len(chosen) + place[among], return_counts=True)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(cells // len(chosen))),
+                                                  pa.array(chosen[cells % len(chosen)]), pa.array(n)], ["k", "code", "n"])
+    return run
 
 
 def vocabulary(tokens: DataFrame, k: int) -> DataFrame:
@@ -78,12 +109,23 @@ def review_token_features(spark: SparkSession, data_dir: str, k: int = 200) -> D
 
 
 def review_ngram_features(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
-    """Counts per review of the 1000 most frequent byte 1- to 3-grams of the title."""
+    """Counts per review of the 1000 most frequent byte 1- to 3-grams of the title, each written
+    as its length and its bytes in hexadecimal."""
     work = new_work_dir(spark, "review-ngrams")
-    t = F.col("title")
-    grams = F.concat(*[F.transform(byte_ngrams(t, n), lambda g: F.concat(F.lit(f"{n}:"), g)) for n in (1, 2, 3)])
-    out = term_counts(read_table(spark, data_dir, "reviews"), "review_id", grams, k, work, "ngram")
-    return out.select("review_id", F.col("term").alias("ngram"), "count")
+    reviews = read_table(spark, data_dir, "reviews").select(F.col("review_id").alias("k"), "title")
+    ship_package(spark)
+    totals = reviews.select("title").mapInArrow(_ngram_totals, "code long, n long").groupBy("code").agg(
+        F.sum("n").alias("total"))
+    size = F.shiftright("code", 24)
+    digits = F.lpad(F.hex(F.col("code").bitwiseAND((1 << 24) - 1)), 2 * size.cast("int"), F.lit("0"))
+    terms = totals.select("code", F.concat(size.cast("string"), F.lit(":"), digits).alias("ngram"), "total")
+    vocab = persist_table(terms.orderBy(F.desc("total"), "ngram").limit(k), os.path.join(work, "ngram-vocabulary"))
+    chosen = np.array(sorted(r["code"] for r in vocab.select("code").collect()), np.int64)  # at most k rows
+    key = reviews.schema["k"].dataType.simpleString()
+    # a review id may come several times
+    counts = reviews.mapInArrow(_ngram_counts(chosen), f"k {key}, code long, n long").groupBy("k", "code").agg(
+        F.sum("n").alias("count"))
+    return counts.join(F.broadcast(vocab), "code").select(F.col("k").alias("review_id"), "ngram", "count")
 
 
 # --------------------------------------------------------------------------- classifiers
