@@ -27,7 +27,7 @@ from ..functions.costs import LN2, log_stirling_cumulative, null_cost, universal
 from ..functions.rules import cat
 from ..session import ship_package
 from . import modl
-from .prepare import class_counts, part_column
+from .prepare import class_counts, part_column, spread_groups
 from .unpivot import categorical_long
 
 #: Parts of an axis of the fine grid: equal-frequency intervals, or the most frequent values
@@ -210,5 +210,6 @@ def pair_grids(df: DataFrame, target: str, numeric: list[str], categorical: list
                                 for k, (a, b) in enumerate(pairs)]))
     counts = places.select("y", cells.alias("c")).groupBy("c.pair", "c.i", "c.j", "y").agg(F.count(F.lit(1)).alias("n"))
     ship_package(df.sparkSession)
-    found = counts.groupBy("pair").applyInPandas(_search(pairs, axes, classes), "grid string").collect()  # one row per pair
+    found = spread_groups(counts, "pair").applyInPandas(
+        _search(pairs, axes, classes), "grid string").collect()  # one row per pair
     return sorted((PairGrid.from_json(r["grid"]) for r in found), key=lambda g: (-g.cells.level, g.name))
