@@ -6,9 +6,9 @@ shared work folder, and runs with ``availableNow`` so it processes what has arri
 stops; running it again with the same checkpoint resumes without losing or repeating
 rows. File sinks commit each batch exactly once through their own log.
 
-The keyed upsert uses ``foreachBatch``: every batch writes a new version of the keyed
-table into a folder named by the batch id, so a batch replayed after a failure
-overwrites its own version instead of adding its rows twice.
+The keyed upsert uses ``foreachBatch``: every batch writes its keys, merged with those of
+some batches before it, into a folder named by the batch id, so a batch replayed after a
+failure overwrites its own folder instead of adding its rows twice.
 """
 
 from __future__ import annotations
@@ -76,51 +76,54 @@ def stream_scores(spark: SparkSession, source: str, model, key: str, columns: li
 
 
 # --------------------------------------------------------------------------- keyed upsert
-def _merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge per-key partial counts; a missing side contributes nothing."""
-    if current is None:
-        return batch
-    j = current.alias("c").join(batch.alias("b"), "account_id", "full_outer")
-
-    def add(c):
-        x, y = F.col(f"c.{c}"), F.col(f"b.{c}")
-        return F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y)
-
-    return j.select("account_id", F.coalesce(F.col("c.rows"), F.lit(0)).alias("__r0"),
-                    F.coalesce(F.col("b.rows"), F.lit(0)).alias("__r1"),
-                    add("total_duration").alias("total_duration"),
-                    F.greatest(F.col("c.last_received"), F.col("b.last_received")).alias("last_received")
-                    ).select("account_id", (F.col("__r0") + F.col("__r1")).alias("rows"), "total_duration",
-                             "last_received")
-
-
 def usage_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("account_id").agg(F.count(F.lit(1)).alias("rows"),
                                         F.sum("duration").alias("total_duration"),
                                         F.max("received_at").alias("last_received"))
 
 
-def _latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
-    done = sorted(int(v) for v in list_names(spark, table)
-                  if v.isdigit() and exists(spark, os.path.join(table, v, "_SUCCESS"))
-                  and (before is None or int(v) < before))
-    return os.path.join(table, str(done[-1])) if done else None
+def _merged(tables: list[DataFrame]) -> DataFrame:
+    """Partial counts of several tables merged by key."""
+    rows = tables[0]
+    for t in tables[1:]:
+        rows = rows.unionByName(t)
+    return rows.groupBy("account_id").agg(F.sum("rows").alias("rows"), F.sum("total_duration").alias("total_duration"),
+                                          F.max("last_received").alias("last_received"))
+
+
+def _holders(first: int, end: int) -> list[int]:
+    """The batches whose folders hold the batches from ``first`` up to, without, ``end``. The folder of
+    batch ``b`` holds the last batches up to ``b``, as many as the greatest power of two that divides
+    ``b + 1``; so each batch is written again only as often as the number of batches doubles."""
+    out = []
+    while end > first:
+        out.append(end - 1)
+        end &= end - 1
+    return out
 
 
-def upsert_stream(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, restarts: int = 1) -> str:
-    """Merge each micro-batch into the keyed table ``table`` (versions by batch id)."""
+def upsert_stream(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, restarts: int = 1) -> str | None:
+    """Merge each micro-batch into the keyed table ``table``; returns the folder of the table after
+    the last batch, or None before any."""
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, table, before=batch_id)
-        current = spark.read.parquet(prev) if prev else None
-        _merge(current, usage_counts(batch)).write.mode("overwrite").parquet(
-            os.path.join(table, str(batch_id)))
+    def merge_batch(batch: DataFrame, b: int) -> None:
+        held = [spark.read.parquet(os.path.join(table, str(h))) for h in _holders(b & (b + 1), b)]
+        counts = usage_counts(batch)
+        (_merged([counts, *held]) if held else counts).write.mode("overwrite").parquet(os.path.join(table, str(b)))
 
     for _ in range(1 + restarts):
         q = (stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         run_to_end(q)
-    return _latest_version(spark, table)
+    done = [int(v) for v in list_names(spark, table) if v.isdigit() and exists(spark, os.path.join(table, v, "_SUCCESS"))]
+    if not done:
+        return None
+    holders = _holders(0, max(done) + 1)
+    if len(holders) == 1:
+        return os.path.join(table, str(holders[0]))
+    whole = os.path.join(table, f"until-{max(done)}")
+    _merged([spark.read.parquet(os.path.join(table, str(h))) for h in holders]).write.mode("overwrite").parquet(whole)
+    return whole
 
 
 def upsert_account_usage_counts(spark: SparkSession, source: str) -> DataFrame:
