@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridlearn.operators import cocluster as cc
 from gridlearn.plans.coclusters import cocluster_product_members
+from gridlearn.session import persist_buckets
 
 
 def test_planted_blocks_are_recovered(spark, tmp_path):
@@ -49,3 +50,18 @@ def test_halves_of_products_are_its_members(spark, tmp_path):
         halves.setdefault(r["cluster"], set()).add(r["product_id"])
         assert (r["frequency"], r["typicality"]) == (120, 1.0)
     assert sorted(map(sorted, halves.values())) == [["P0", "P2", "P4", "P6"], ["P1", "P3", "P5", "P7"]]
+
+
+def test_pairs_stay_in_their_buckets(spark, tmp_path):
+    # made-up counts; one pair has no row value, one no column value, and r9 meets only a null
+    rows = [("r1", "c1", 2.0), ("r1", "c2", 1.0), ("r2", "c2", 4.0), ("r2", None, 8.0), (None, "c1", 16.0), ("r9", None, 1.0)]
+    cells = persist_buckets(spark.createDataFrame(rows, "r string, c string, n double"), "r", str(tmp_path / "cells"))
+    ra = spark.createDataFrame([("r1", 0), ("r2", 1)], "value string, cluster int")
+    ca = spark.createDataFrame([("c1", 0), ("c2", 1)], "value string, cluster int")
+    of_rows = cc._profile(cells, "r", "c", F.broadcast(ca), 2)
+    of_cols = cc._profile(cells, "c", "r", ra.hint("merge"), 2)
+    assert sorted(map(tuple, of_rows.collect())) == [("r1", 3.0, [2.0, 1.0]), ("r2", 12.0, [0.0, 4.0])]
+    assert sorted(map(tuple, of_cols.collect())) == [("c1", 18.0, [2.0, 0.0]), ("c2", 5.0, [1.0, 4.0])]
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (of_rows, of_cols)]
+    # no shuffle for the rows; for the columns, the rows' clusters and the sums, not the pairs
+    assert [p.split("Initial Plan")[-1].count("Exchange hashpartitioning") for p in plans] == [0, 2]
