@@ -65,3 +65,15 @@ def test_pairs_stay_in_their_buckets(spark, tmp_path):
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in (of_rows, of_cols)]
     # no shuffle for the rows; for the columns, the rows' clusters and the sums, not the pairs
     assert [p.split("Initial Plan")[-1].count("Exchange hashpartitioning") for p in plans] == [0, 2]
+
+
+def test_long_lists_of_clusters_are_not_broadcast(spark, tmp_path):
+    # made-up clusters: three accounts and one product, seen from either side
+    path = str(tmp_path / "clusters")
+    spark.createDataFrame([("x", 0), ("y", 0), ("z", 1)], "value string, cluster int").write.parquet(path)
+    cells = spark.createDataFrame([("p", "x", 1.0), ("p", "y", 1.0), ("p", "z", 2.0)], "r string, c string, n double")
+    few, many = cc.Dimension("product", 1, 0.0, [1]), cc.Dimension("account", 3, 0.0, [2, 1])
+    found = cc.distances(cc.Coclustering(few, many, np.array([[2.0, 2.0]]), "", path), cells)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    [(value, distances)] = found.collect()
+    assert value == "p" and np.allclose(distances, [0.0], atol=1e-8)
