@@ -2,9 +2,9 @@
 
 A model is small, driver-held state: for each selected variable its partition (bounds
 or value groups), its part-by-class training counts, its level and its weight, plus the
-class counts. Scoring turns the model into native Column expressions — part lookups,
-literal arrays of log-probabilities and a log-sum-exp — so it runs inside whole-stage
-code generation without any Python UDF, and on streaming DataFrames as well.
+class counts. Scoring turns the model into Column expressions — part lookups, literal
+arrays of log-probabilities and a log-sum-exp — so it runs on streaming DataFrames as
+well. All are native, except lookups in partitions of many bounds or values.
 
 Probabilities (N training rows, J classes, e = 1 / (N + 1), d = 0.5 / (J (N + 1))):
 
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from . import modl
 from .prepare import part_column, prior_cost
+from ..functions.rules import numbers
 from ..session import ship_package
 
 #: Up to so many variables the fit of the weights uses the whole Hessian, beyond them its diagonal.
@@ -86,14 +87,10 @@ class Classifier:
                 if v.weight <= 0:
                     continue
                 table = self.log_cond(v)[:, j] * v.weight
-                arr = F.array(*[F.lit(float(x)) for x in table])
-                s = s + F.element_at(arr, parts[v.name])
+                s = s + F.element_at(numbers(table), parts[v.name])
             out.append(s)
         return out
 
-    def probability_columns(self, parts: dict[str, Column] | None = None) -> list[Column]:
-        return self.normalized(self.log_scores(parts or self.part_columns()))
-
     def normalized(self, ls: list[Column]) -> list[Column]:
         """Class probabilities from log scores; with many classes, let these be columns of a table,
         since each is used many times."""
@@ -109,10 +106,14 @@ class Classifier:
     def score(self, df: DataFrame, prefix: str = "prob_") -> DataFrame:
         """Add one probability column per class and ``predicted``; ties go to the class
         seen more often in training, then the smaller name."""
-        parts = self.part_columns()
-        probs = self.probability_columns(parts)
+        # parts and log scores are columns of their own: written into the probabilities, they would repeat many times
+        parts = {v.name: f"__part_{i}" for i, v in enumerate(self.variables)}
+        placed = df.withColumns({parts[name]: p for name, p in self.part_columns().items()})
+        scores = self.log_scores({name: F.col(p) for name, p in parts.items()})
+        own = [f"__score_{j}" for j in range(len(scores))]
+        scored = placed.withColumns(dict(zip(own, scores)))
         names = [f"{prefix}{c}" for c in self.classes]
-        out = df.withColumns(dict(zip(names, probs)))
+        out = scored.withColumns(dict(zip(names, self.normalized([F.col(s) for s in own])))).drop(*parts.values(), *own)
         best = F.greatest(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
         pred = None
         for c, n in zip(self.classes, names):
@@ -159,7 +160,7 @@ class Classifier:
     def shapley_columns(self, c: int, parts: dict[str, Column] | None = None) -> dict[str, Column]:
         parts = parts or self.part_columns()
         return {
-            name: F.element_at(F.array(*[F.lit(float(x)) for x in tab]), parts[name])
+            name: F.element_at(numbers(tab), parts[name])
             for name, tab in self.shapley_tables(c).items()
         }
 

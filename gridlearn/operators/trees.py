@@ -25,14 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .modl import Partition
-from .prepare import (TARGET, fine_binned, fine_value, part_column, partition_from_json, spread_groups,
+from .prepare import (TARGET, fine_binned, fine_value, held_tables, part_column, partition_from_json, spread_groups,
                       _search_categorical, _search_numeric)
 from ..functions.rules import cat
 from ..session import persist_table, ship_package
 
-#: Rows that a task counts at once, about.
-HELD_ROWS = 1 << 17
-
 
 @dataclass
 class Node:
@@ -122,19 +119,6 @@ def tree_inputs(inputs: list[str], tree: int) -> list[str]:
     return chosen if len(chosen) >= 2 else list(inputs)
 
 
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The batches of a task joined to tables of about HELD_ROWS rows."""
-    held, n = [], 0
-    for batch in batches:
-        held.append(batch)
-        n += len(batch)
-        if n >= HELD_ROWS:
-            yield pa.Table.from_batches(held)
-            held, n = [], 0
-    if n:
-        yield pa.Table.from_batches(held)
-
-
 def _coded(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """For each row the place of its value, null being one, among the distinct values."""
     found = pc.dictionary_encode(column.combine_chunks(), null_encoding="encode")
@@ -183,7 +167,7 @@ def _count(forest: Forest, frontier: dict[int, list[str]], per_tree: dict[int, l
     paths, numeric, names = Paths(forest), set(forest.numeric), [c.split()[0] for c in COUNTS.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _held(batches):
+        for table in held_tables(batches):
             coded = {c: _coded(table[c]) for c in table.column_names}
             y, classes = coded[TARGET]
             for tree, nodes in frontier.items():
@@ -273,7 +257,7 @@ def leaves(forest: Forest, df: DataFrame, key: str) -> DataFrame:
     inputs = sorted({c for t in trees for c in forest.inputs(t)})
 
     def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _held(batches):
+        for table in held_tables(batches):
             coded = {c: _coded(table[f"in_{i}"]) for i, c in enumerate(inputs)}
             for t in trees:
                 ends = paths(t, coded, len(table))
